@@ -39,3 +39,8 @@ def array_std(arr: Column, ddof: int) -> Column:
     mean = array_mean(arr)
     squares = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
     return F.when(F.size(arr) > ddof, F.sqrt(squares / (F.size(arr) - ddof)))
+
+
+def last_n(arr: Column, n: int) -> Column:
+    """The last ``n`` elements of an array (all of them when it is shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
