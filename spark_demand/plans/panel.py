@@ -110,3 +110,8 @@ def panel_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-style features for the day after the panel ends."""
     data = panel_data(spark, data_dir)
     return FE.panel_serving_features(data.panel, data.summary, data.end)
+
+
+def training_features_for(spark: SparkSession, data_dir: str, more_than: int = MORE_THAN) -> DataFrame:
+    """Training features with a chosen frequency threshold."""
+    return FE.training_features(panel_data(spark, data_dir, more_than).split_panel())
