@@ -50,7 +50,9 @@ def previous_values(
     start = F.greatest(F.size(joined_tails) - n + 1, F.lit(1))
     carry = tails.select(key, "_chunk", F.slice(joined_tails, start, n).alias("_carry"))
 
-    joined = staged.join(carry, [key, "_chunk"], "left") if n > 0 else staged
+    carry = carry.withColumnsRenamed({key: "_ckey", "_chunk": "_cchunk"})
+    on = (F.col(key) == F.col("_ckey")) & F.col("_chunk").eqNullSafe(F.col("_cchunk"))
+    joined = staged.join(carry, on, "left")
     out = joined
     for k in range(1, n + 1):
         from_carry = F.try_element_at(F.col("_carry"), F.lit(0) - (F.lit(k) - F.col("_rn") + 1))
