@@ -275,3 +275,60 @@ def best_params(trials: DataFrame, seed: int) -> TreeParams:
 
 def params_dict(params: TreeParams) -> dict:
     return asdict(params)
+
+
+# Boosted trees as one column expression.
+#
+# A fitted ensemble is a weighted sum of decision trees; each tree is a nest of
+# ``CASE WHEN x_i <= t THEN left ELSE right END`` (Spark ML sends a value left when it is
+# <= the threshold, NaN and null go right) or, for indicators, ``x_i IN (left categories)``.  Compiling small models this way lets a
+# recursive forecast run as one higher-order expression per row instead of one job per step.
+
+MAX_COMPILED_NODES = 20000
+
+
+def _node_count(node) -> int:
+    if node.getClass().getSimpleName() == "InternalNode":
+        return 1 + _node_count(node.leftChild()) + _node_count(node.rightChild())
+    return 1
+
+
+def _node_expression(node, features: list[Column]) -> Column:
+    if node.getClass().getSimpleName() != "InternalNode":
+        return F.lit(float(node.prediction()))
+    split = node.split()
+    x = features[split.featureIndex()]
+    if split.getClass().getSimpleName() == "ContinuousSplit":
+        goes_left = x <= F.lit(float(split.threshold()))
+    else:
+        # Indicator columns carry one-hot metadata, so their splits are categorical.
+        goes_left = x.isin(*[F.lit(float(c)) for c in split.leftCategories()])
+    return F.when(goes_left, _node_expression(node.leftChild(), features)).otherwise(
+        _node_expression(node.rightChild(), features)
+    )
+
+
+def compiled_size(model) -> int:
+    return sum(_node_count(t.rootNode()) for t in model._java_obj.trees())
+
+
+def ensemble_expression(model, features: list[Column]) -> Column:
+    """The model's prediction as a column expression of the feature columns (in layout order)."""
+    total = None
+    for tree, weight in zip(model._java_obj.trees(), model.treeWeights):
+        term = _node_expression(tree.rootNode(), features) * F.lit(float(weight))
+        total = term if total is None else total + term
+    return total if total is not None else F.lit(0.0)
+
+
+def serving_feature_columns(layout: Layout, numeric: dict[str, Column], levels: dict[str, Column] | None = None) -> list[Column]:
+    """Feature columns in layout order: numerics by name; indicators from ``levels`` (a
+    column per categorical source) or 0 when a source is not given."""
+    cols = [numeric[name].cast("double") for name in layout.numerics]
+    for source in layout.sources():
+        for level in layout.levels[source]:
+            if levels and source in levels:
+                cols.append(F.when(levels[source] == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
+            else:
+                cols.append(F.lit(0.0))
+    return cols
