@@ -42,6 +42,10 @@ def _orders() -> str:
     return _fragment("order_history_ctes.sql")
 
 
+def _requests() -> str:
+    return _fragment("forecast_request_ctes.sql")
+
+
 RAW_SALES_TYPED_SQL = "SELECT line_id, producto, cant, unidad, valor_unitario, fecha FROM typed"
 
 RAW_NULL_PROFILE_SQL = """
@@ -231,6 +235,58 @@ FROM line_features WHERE from_end = 1
 ORDER_DAILY_DEMAND_SQL = "SELECT product_name, fecha, cantidad, lineas FROM daily_orders"
 
 
+FORECAST_REQUEST_ITEMS_SQL = "SELECT request_id, position, start_date, days, season, product_name, price FROM request_items"
+
+REQUEST_REJECTS_SQL = "SELECT request_id, reason FROM parsed_requests WHERE reason IS NOT NULL"
+
+MATCHED_REQUEST_ITEMS_SQL = "SELECT request_id, position, product_name, lines FROM matched"
+
+TAIL_FEATURES_SQL = """
+SELECT request_id, position, product_name, lag AS cantidad_lag_1, mean AS cantidad_rolling_mean_3, std AS cantidad_rolling_std_3,
+    CASE WHEN lag > -1 THEN ln(1 + lag) END AS cantidad_log_lag_1,
+    CASE WHEN mean > -1 THEN ln(1 + mean) END AS cantidad_log_rolling_mean_3,
+    CASE WHEN std > 0 THEN ln(1 + std) ELSE 0.0 END AS cantidad_log_rolling_std_3
+FROM (
+    SELECT *, CASE WHEN mean IS NOT NULL
+        THEN sqrt(list_reduce(list_transform(state, lambda x: (x - mean) * (x - mean)), lambda a, b: a + b) / len(state)) END AS std
+    FROM (
+        SELECT *, state[-1] AS lag,
+            CASE WHEN list_count(state) = len(state) THEN list_reduce(state, lambda a, b: a + b) / len(state) END AS mean
+        FROM seeded
+    )
+)
+"""
+
+RECURSIVE_BASELINE_CTES = """
+recursion(request_id, position, product_name, start_date, days, step, state, q) AS (
+    SELECT request_id, position, product_name, start_date, days, 0, state, NULL::DOUBLE FROM seeded
+    UNION ALL
+    SELECT request_id, position, product_name, start_date, days, step + 1,
+        list_append(state, next_q)[-3:], next_q
+    FROM (
+        SELECT *, CASE WHEN list_count(state[-3:]) = len(state[-3:])
+            THEN greatest(0.0, round_even(list_reduce(state[-3:], lambda a, b: a + b) / len(state[-3:]) * 100, 0) / 100) END AS next_q
+        FROM recursion WHERE step < days
+    )
+)
+"""
+
+RECURSIVE_BASELINE_SQL = """
+SELECT request_id, position, product_name, step::INT AS step, (start_date + step::INT)::DATE AS fecha, q AS predicted_quantity
+FROM recursion WHERE step >= 1
+"""
+
+HORIZON_TOTALS_BASELINE_SQL = """
+SELECT m.request_id, m.position, m.product_name, m.days,
+    CASE WHEN m.days <= 0 THEN 0.0 ELSE round_even(t.total * 100, 0) / 100 END AS predicted_total
+FROM seeded m
+LEFT JOIN (
+    SELECT request_id, position, list_reduce(list(q ORDER BY step), lambda a, b: a + b) AS total
+    FROM recursion WHERE step >= 1 GROUP BY request_id, position
+) t ON t.request_id = m.request_id AND t.position = m.position
+"""
+
+
 def _with(ctes: list[str], select: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n" + select.strip()
 
@@ -272,4 +328,12 @@ def oracle_queries() -> dict[str, str]:
         "latest_forecast_stub": _with([orders], LATEST_FORECAST_BASELINE_SQL),
         "order_demand_stream": _with([orders], ORDER_DAILY_DEMAND_SQL),
         "order_daily_demand_merge": _with([orders], ORDER_DAILY_DEMAND_SQL),
+        "forecast_request_items": _with([orders, _requests()], FORECAST_REQUEST_ITEMS_SQL),
+        "request_stream_intake": _with([orders, _requests()], FORECAST_REQUEST_ITEMS_SQL),
+        "request_rejects": _with([orders, _requests()], REQUEST_REJECTS_SQL),
+        "matched_request_items": _with([orders, _requests()], MATCHED_REQUEST_ITEMS_SQL),
+        "tail_features": _with([orders, _requests()], TAIL_FEATURES_SQL),
+        "recursive_forecast_stub": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], RECURSIVE_BASELINE_SQL)[5:],
+        "forecast_upsert": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], RECURSIVE_BASELINE_SQL)[5:],
+        "horizon_totals_stub": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], HORIZON_TOTALS_BASELINE_SQL)[5:],
     }
