@@ -15,6 +15,7 @@ from spark_demand.functions.numeric import log_quantity
 from spark_demand.operators.sequence import previous_values
 
 HISTORY_COLUMNS = ["order_detail_id", "order_date", "product_name", "quantity"]
+UNDATED_CHUNK = dt.date(9999, 12, 31)
 
 
 def order_history(details: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def history_line_features(history: DataFrame) -> DataFrame:
     lines are found per (product, day) chunk, so a hot product is spread over many tasks.
     """
     lines = named_history(history)
-    prev = previous_values(lines, "product_name", F.to_date("order_date"), _line_order(), "quantity", n=2)
+    # Lines without a date sort last, so they form the last chunk of their product.
+    chunk = F.coalesce(F.to_date("order_date"), F.lit(UNDATED_CHUNK))
+    prev = previous_values(lines, "product_name", chunk, _line_order(), "quantity", n=2)
     frame = F.filter(F.array("_prev_2", "_prev_1", F.struct(F.col("quantity").alias("v"))), lambda s: s.isNotNull())
     mean, std = _window_stats(frame)
     lag = F.col("_prev_1")["v"]

@@ -24,8 +24,9 @@ def previous_values(
 ) -> DataFrame:
     """Add ``_prev_1 .. _prev_n``: structs ``{v}`` of the rows before, null where no row exists.
 
-    ``chunk`` must be monotone in ``order`` (rows of an earlier chunk come first; null chunks
-    sort last), ``order`` must make the sequence unique within a key.  A missing row gives a
+    ``chunk`` must be non-null and monotone in ``order`` (rows of an earlier chunk come
+    first), and ``order`` must make the sequence unique within a key.  The carry join uses
+    the same (key, chunk) partitioning as the windows, so the rows are shuffled once.  A missing row gives a
     null struct, while a row with a null value gives a struct holding null.
     """
     cols = df.columns
@@ -44,15 +45,13 @@ def previous_values(
         .agg(F.sort_array(F.collect_list(F.struct("_rn", F.struct(F.col(value).alias("v")).alias("s")))).alias("_t"))
         .select(key, "_chunk", F.transform("_t", lambda x: x["s"]).alias("_tail"))
     )
-    over_chunks = Window.partitionBy(key).orderBy(F.col("_chunk").asc_nulls_last())
+    over_chunks = Window.partitionBy(key).orderBy("_chunk")
     before = [F.coalesce(F.lag("_tail", k).over(over_chunks), F.array().cast("array<struct<v:double>>")) for k in range(n, 0, -1)]
     joined_tails = F.concat(*before)
     start = F.greatest(F.size(joined_tails) - n + 1, F.lit(1))
     carry = tails.select(key, "_chunk", F.slice(joined_tails, start, n).alias("_carry"))
 
-    carry = carry.withColumnsRenamed({key: "_ckey", "_chunk": "_cchunk"})
-    on = (F.col(key) == F.col("_ckey")) & F.col("_chunk").eqNullSafe(F.col("_cchunk"))
-    joined = staged.join(carry, on, "left")
+    joined = staged.join(carry, [key, "_chunk"], "left")
     out = joined
     for k in range(1, n + 1):
         from_carry = F.try_element_at(F.col("_carry"), F.lit(0) - (F.lit(k) - F.col("_rn") + 1))

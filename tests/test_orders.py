@@ -61,7 +61,7 @@ def test_chunked_lags_match_sorting(spark):
 
     df = _history(spark, rows).where(F.col("product_name").isNotNull())
     prev = previous_values(
-        df, "product_name", F.to_date("order_date"),
+        df, "product_name", F.coalesce(F.to_date("order_date"), F.lit(O.UNDATED_CHUNK)),
         [F.col("order_date").asc_nulls_last(), F.col("order_detail_id")], "quantity", n=2,
     )
     got = {}
