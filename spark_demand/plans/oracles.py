@@ -257,9 +257,23 @@ FROM (
 )
 """
 
+AS_OF_SEED_CTES = """
+as_of_lines AS (
+    SELECT m.request_id, m.position, m.product_name, m.start_date, m.days, m.price,
+        list(h.quantity ORDER BY h.order_date, h.order_detail_id) AS known
+    FROM matched m
+    JOIN history h ON h.product_name = m.product_name AND h.order_date IS NOT NULL
+        AND CAST(h.order_date AS DATE) <= m.start_date
+    GROUP BY m.request_id, m.position, m.product_name, m.start_date, m.days, m.price
+),
+seeded_as_of AS (
+    SELECT request_id, position, product_name, start_date, days, price, known[-3:] AS state FROM as_of_lines
+)
+"""
+
 RECURSIVE_BASELINE_CTES = """
 recursion(request_id, position, product_name, start_date, days, step, state, q) AS (
-    SELECT request_id, position, product_name, start_date, days, 0, state, NULL::DOUBLE FROM seeded
+    SELECT request_id, position, product_name, start_date, days, 0, state, NULL::DOUBLE FROM ${SEED}
     UNION ALL
     SELECT request_id, position, product_name, start_date, days, step + 1,
         list_append(state, next_q)[-3:], next_q
@@ -291,6 +305,11 @@ def _with(ctes: list[str], select: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n" + select.strip()
 
 
+def _recursive(select: str, seed: str = "seeded", extra: list[str] | None = None) -> str:
+    ctes = [_orders(), _requests(), *(extra or []), RECURSIVE_BASELINE_CTES.replace("${SEED}", seed)]
+    return "WITH RECURSIVE " + _with(ctes, select)[len("WITH "):]
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per result name."""
     clean, orders = _cleaning(), _orders()
@@ -333,7 +352,8 @@ def oracle_queries() -> dict[str, str]:
         "request_rejects": _with([orders, _requests()], REQUEST_REJECTS_SQL),
         "matched_request_items": _with([orders, _requests()], MATCHED_REQUEST_ITEMS_SQL),
         "tail_features": _with([orders, _requests()], TAIL_FEATURES_SQL),
-        "recursive_forecast_stub": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], RECURSIVE_BASELINE_SQL)[5:],
-        "forecast_upsert": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], RECURSIVE_BASELINE_SQL)[5:],
-        "horizon_totals_stub": "WITH RECURSIVE " + _with([orders, _requests(), RECURSIVE_BASELINE_CTES], HORIZON_TOTALS_BASELINE_SQL)[5:],
+        "recursive_forecast_stub": _recursive(RECURSIVE_BASELINE_SQL),
+        "forecast_upsert": _recursive(RECURSIVE_BASELINE_SQL),
+        "horizon_totals_stub": _recursive(HORIZON_TOTALS_BASELINE_SQL),
+        "as_of_recursive_forecast_stub": _recursive(RECURSIVE_BASELINE_SQL, "seeded_as_of", [AS_OF_SEED_CTES]),
     }

@@ -181,11 +181,20 @@ def cross_validation_r2(spark: SparkSession, data_dir: str, params: M.TreeParams
         encoded.unpersist()
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
-    """Random search over the full space: mean three-fold R² of every trial, best marked."""
+SEARCH_BUDGET_SECONDS = 600.0
+
+
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42, max_seconds: float | None = SEARCH_BUDGET_SECONDS
+) -> DataFrame:
+    """Random search over the full space: mean three-fold R² of every trial, best marked.
+
+    The search is time-boxed (``max_seconds``); trials that do not finish in time keep their
+    drawn parameters with a null ``cv_r2``.  Pass ``max_seconds=None`` for an unbounded run.
+    """
     encoded, _ = _encoded(spark, data_dir)
     try:
-        return materialize(M.search(encoded, trials, seed, parallelism=8), "trials")
+        return materialize(M.search(encoded, trials, seed, parallelism=8, max_seconds=max_seconds), "trials")
     finally:
         encoded.unpersist()
 
