@@ -196,6 +196,29 @@ SELECT position::INT AS position, feature, source, level FROM (
 )
 """
 
+STREAM_ACCEPTED_SQL = """
+SELECT line_id, producto_clean AS producto, cantidad, valor_base AS valor_unitario, fecha, dia_semana, estacion, cantidad_log
+FROM staged WHERE stage_row IS NULL
+"""
+
+ENCODED_FEATURES_SQL = """
+SELECT producto, fecha, position, value FROM (
+    SELECT v.producto, v.fecha, n.position, n.value
+    FROM (SELECT * FROM training_features WHERE split = 'validation') v,
+    LATERAL (SELECT * FROM (VALUES
+        (1, v.valor_unitario), (2, v.cantidad_lag_1), (3, v.cantidad_rolling_mean_3), (4, v.cantidad_rolling_std_3),
+        (5, v.cantidad_log_lag_1), (6, v.cantidad_log_rolling_mean_3), (7, v.cantidad_log_rolling_std_3)
+    ) t(position, value)) n
+    WHERE n.value <> 0
+    UNION ALL
+    SELECT v.producto, v.fecha, l.position, 1.0 AS value
+    FROM (SELECT * FROM training_features WHERE split = 'validation') v
+    JOIN layout l ON (l.source = 'producto' AND l.level = v.producto AND v.producto <> (SELECT min(producto) FROM training_features WHERE split = 'validation'))
+        OR (l.source = 'dia_semana' AND l.level = v.dia_semana AND v.dia_semana <> (SELECT min(dia_semana) FROM training_features WHERE split = 'validation'))
+        OR (l.source = 'estacion' AND l.level = v.estacion AND v.estacion <> (SELECT min(estacion) FROM training_features WHERE split = 'validation'))
+)
+"""
+
 ORDER_HISTORY_SQL = "SELECT * FROM history"
 
 ORDER_HISTORY_REJECTS_SQL = """
@@ -339,6 +362,8 @@ def oracle_queries() -> dict[str, str]:
         "actual_vs_predicted_stub": _with([*panel, BASELINE_HOLDOUT_CTES], ACTUAL_VS_PREDICTED_SQL),
         "cv_fold_assignment": _with(panel, CV_FOLD_ASSIGNMENT_SQL),
         "feature_layout": _with(panel, FEATURE_LAYOUT_SQL),
+        "encoded_features": _with([*panel, "layout AS (" + FEATURE_LAYOUT_SQL.strip() + ")"], ENCODED_FEATURES_SQL),
+        "raw_sales_stream_validation": _with([clean], STREAM_ACCEPTED_SQL),
         "order_history": _with([orders], ORDER_HISTORY_SQL),
         "order_history_rejects": ORDER_HISTORY_REJECTS_SQL.strip(),
         "history_line_features": _with([orders], HISTORY_LINE_FEATURES_SQL),

@@ -86,3 +86,23 @@ def test_pack_conversion_preserves_value(spark, data_root):
     raw_value = F.col("cantidad") / F.col("factor") * (F.col("valor_unitario") * F.col("factor"))
     bad = lines.where(F.abs(F.col("cantidad") * F.col("valor_unitario") - raw_value) > 1e-6 * F.abs(raw_value) + 1e-9)
     assert bad.count() == 0
+
+
+def test_approximate_results_within_stated_error(spark, data_root):
+    from spark_demand.plans import cleaning
+
+    folder = f"{data_root}/odd"
+    exact = cleaning.quantity_fences(spark, folder).first()
+    approx = cleaning.approx_quantity_fences(spark, folder).first()
+    assert approx["n"] == exact["n"]
+    raw = cleaning.C.tag_row_stages(cleaning.C.type_raw_sales(cleaning.read_raw_sales(spark, folder)))
+    values = sorted(r[0] for r in raw.where("stage is null").select("cantidad_pack").collect())
+    n = len(values)
+    for q, p in ((approx["q1"], 0.25), (approx["q3"], 0.75)):
+        ranks = [i for i, v in enumerate(values) if v == q]
+        assert ranks and min(abs(r - p * (n - 1)) for r in ranks) <= 0.01 * n
+    assert approx["iqr"] == approx["q3"] - approx["q1"]
+    summary = cleaning.clean_dataset_summary(spark, folder).first()
+    estimate = cleaning.approx_distinct_products(spark, folder).first()
+    assert estimate["rows"] == summary["rows"]
+    assert abs(estimate["products"] - summary["products"]) <= 0.15 * summary["products"]
