@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spark_demand.functions.packs import base_product_name, pack_factor, pack_units
 from spark_demand.operators import cleaning as C
-from spark_demand.session import build_session, materialize
+from spark_demand.session import build_session, materialize, spread_small_input
 from spark_demand.sources.csv import read_raw_sales_csv, write_csv
 from spark_demand.sources.tables import RAW_SALES_SCHEMA, read_raw_sales
 
@@ -33,7 +33,7 @@ def stage_sales(raw: DataFrame, min_rows: int = 15, k: float = 1.5, strict_packs
     The row-level work (parsing, pack regexes) is written once; the fences, the support
     counts and every output then read that copy.
     """
-    tagged = materialize(C.tag_row_stages(C.type_raw_sales(raw), strict_packs), "sales-tagged")
+    tagged = materialize(C.tag_row_stages(C.type_raw_sales(spread_small_input(raw)), strict_packs), "sales-tagged")
     fences = C.quantity_fences(tagged, k)
     converted = C.convert_packs(C.outlier_stage(tagged, fences))
     return StagedSales(C.support_stage(converted, min_rows), fences)
@@ -100,7 +100,7 @@ def pack_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _converted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_sales(spark, data_dir)
-    tagged = materialize(C.tag_row_stages(C.type_raw_sales(raw)), "sales-tagged")
+    tagged = materialize(C.tag_row_stages(C.type_raw_sales(spread_small_input(raw))), "sales-tagged")
     return C.convert_packs(C.outlier_stage(tagged, C.quantity_fences(tagged)))
 
 

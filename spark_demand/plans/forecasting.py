@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spark_demand.operators import forecast as FC
 from spark_demand.operators import orders as O
 from spark_demand.operators import requests as R
+from spark_demand.session import materialize
 from spark_demand.sources.tables import read_order_tables, read_requests
 
 
@@ -108,7 +109,7 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = seeded_items(spark, data_dir).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    return FC.recursive_forecast_expr(items, FC.moving_average_score)
+    return materialize(FC.recursive_forecast_expr(items, FC.moving_average_score), "forecasts")
 
 
 def recursive_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +145,4 @@ def as_of_recursive_forecast_baseline(spark: SparkSession, data_dir: str) -> Dat
     seeded = as_of_items(items, hist).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    return FC.forecast_rows(FC.recursive_forecast_expr(seeded, FC.moving_average_score))
+    return FC.forecast_rows(materialize(FC.recursive_forecast_expr(seeded, FC.moving_average_score), "forecasts"))

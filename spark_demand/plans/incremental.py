@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spark_demand.operators import forecast as FC
 from spark_demand.plans.forecasting import seeded_items
-from spark_demand.session import scratch_path
+from spark_demand.session import materialize, scratch_path
 from spark_demand.sources.tables import read_order_tables, read_requests
 from spark_demand.streaming import forecast_table, order_demand, request_intake, sales_validation
 
@@ -79,7 +79,7 @@ def forecast_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Dat
     items = seeded_items(spark, data_dir).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    forecasts = FC.forecast_rows(FC.recursive_forecast_expr(items, FC.moving_average_score))
+    forecasts = FC.forecast_rows(materialize(FC.recursive_forecast_expr(items, FC.moving_average_score), "forecasts"))
     for lo, hi in [*ranges, ranges[0]]:
         forecast_table.upsert_forecasts(forecasts.where(_in_range("request_id", lo, hi)), table)
     return forecast_table.read_forecasts(spark, table)
