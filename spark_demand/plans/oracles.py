@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB) for the deterministic results, used to test the Spark jobs.
+"""DuckDB SQL stating the deterministic results independently; the tests compare the Spark
+jobs with it.
 
 The tables are registered as views under their own names.  Shared CTEs live in the ``.sql``
 files beside this module; the constants below are the final selects.  The regular
@@ -334,7 +335,7 @@ def _recursive(select: str, seed: str = "seeded", extra: list[str] | None = None
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL per result name."""
+    """DuckDB SQL per result name."""
     clean, orders = _cleaning(), _orders()
     panel = [clean, _panel()]
     return {
@@ -357,9 +358,9 @@ def oracle_queries() -> dict[str, str]:
         "leak_free_features": _with([clean, _panel(frame="3 PRECEDING AND 1 PRECEDING")], TRAINING_FEATURES_SQL),
         "features_before_split": _with([clean, _panel(keys="producto")], TRAINING_FEATURES_SQL),
         "panel_serving_features": _with(panel, PANEL_SERVING_FEATURES_SQL),
-        "holdout_error_labels_stub": _with([*panel, BASELINE_HOLDOUT_CTES], HOLDOUT_LABELS_SQL),
-        "holdout_metrics_stub": _with([*panel, BASELINE_HOLDOUT_CTES], HOLDOUT_METRICS_SQL),
-        "actual_vs_predicted_stub": _with([*panel, BASELINE_HOLDOUT_CTES], ACTUAL_VS_PREDICTED_SQL),
+        "holdout_error_labels_baseline": _with([*panel, BASELINE_HOLDOUT_CTES], HOLDOUT_LABELS_SQL),
+        "holdout_metrics_baseline": _with([*panel, BASELINE_HOLDOUT_CTES], HOLDOUT_METRICS_SQL),
+        "actual_vs_predicted_baseline": _with([*panel, BASELINE_HOLDOUT_CTES], ACTUAL_VS_PREDICTED_SQL),
         "cv_fold_assignment": _with(panel, CV_FOLD_ASSIGNMENT_SQL),
         "feature_layout": _with(panel, FEATURE_LAYOUT_SQL),
         "encoded_features": _with([*panel, "layout AS (" + FEATURE_LAYOUT_SQL.strip() + ")"], ENCODED_FEATURES_SQL),
@@ -369,7 +370,7 @@ def oracle_queries() -> dict[str, str]:
         "history_line_features": _with([orders], HISTORY_LINE_FEATURES_SQL),
         "history_preview": _with([orders], HISTORY_PREVIEW_SQL),
         "forecast_state": _with([orders], FORECAST_STATE_SQL),
-        "latest_forecast_stub": _with([orders], LATEST_FORECAST_BASELINE_SQL),
+        "latest_forecast_baseline": _with([orders], LATEST_FORECAST_BASELINE_SQL),
         "order_demand_stream": _with([orders], ORDER_DAILY_DEMAND_SQL),
         "order_daily_demand_merge": _with([orders], ORDER_DAILY_DEMAND_SQL),
         "forecast_request_items": _with([orders, _requests()], FORECAST_REQUEST_ITEMS_SQL),
@@ -377,8 +378,8 @@ def oracle_queries() -> dict[str, str]:
         "request_rejects": _with([orders, _requests()], REQUEST_REJECTS_SQL),
         "matched_request_items": _with([orders, _requests()], MATCHED_REQUEST_ITEMS_SQL),
         "tail_features": _with([orders, _requests()], TAIL_FEATURES_SQL),
-        "recursive_forecast_stub": _recursive(RECURSIVE_BASELINE_SQL),
+        "recursive_forecast_baseline": _recursive(RECURSIVE_BASELINE_SQL),
         "forecast_upsert": _recursive(RECURSIVE_BASELINE_SQL),
-        "horizon_totals_stub": _recursive(HORIZON_TOTALS_BASELINE_SQL),
-        "as_of_recursive_forecast_stub": _recursive(RECURSIVE_BASELINE_SQL, "seeded_as_of", [AS_OF_SEED_CTES]),
+        "horizon_totals_baseline": _recursive(HORIZON_TOTALS_BASELINE_SQL),
+        "as_of_recursive_forecast_baseline": _recursive(RECURSIVE_BASELINE_SQL, "seeded_as_of", [AS_OF_SEED_CTES]),
     }

@@ -181,7 +181,7 @@ def cross_validation_r2(spark: SparkSession, data_dir: str, params: M.TreeParams
         encoded.unpersist()
 
 
-SEARCH_BUDGET_SECONDS = 600.0
+SEARCH_BUDGET_SECONDS = 300.0
 
 
 def hyperparameter_search(

@@ -1,4 +1,4 @@
-"""Each deterministic result compared with its DuckDB reference SQL on the smallest tables."""
+"""Each deterministic result compared with its DuckDB SQL on the odd tables (nulls, repeats)."""
 
 import pytest
 
@@ -26,9 +26,9 @@ RESULTS = {
     "leak_free_features": panel.leak_free_features,
     "features_before_split": panel.features_before_split,
     "panel_serving_features": panel.panel_serving_features,
-    "holdout_error_labels_stub": training.holdout_error_labels_baseline,
-    "holdout_metrics_stub": training.holdout_metrics_baseline,
-    "actual_vs_predicted_stub": training.actual_vs_predicted_baseline,
+    "holdout_error_labels_baseline": training.holdout_error_labels_baseline,
+    "holdout_metrics_baseline": training.holdout_metrics_baseline,
+    "actual_vs_predicted_baseline": training.actual_vs_predicted_baseline,
     "cv_fold_assignment": training.cv_fold_assignment,
     "feature_layout": training.feature_layout,
     "encoded_features": training.encoded_features,
@@ -38,7 +38,7 @@ RESULTS = {
     "history_line_features": forecasting.history_line_features,
     "history_preview": forecasting.history_preview,
     "forecast_state": forecasting.forecast_state,
-    "latest_forecast_stub": forecasting.latest_forecast_baseline,
+    "latest_forecast_baseline": forecasting.latest_forecast_baseline,
     "order_demand_stream": incremental.order_demand_stream,
     "order_daily_demand_merge": incremental.order_daily_demand_merge,
     "forecast_request_items": forecasting.forecast_request_items,
@@ -46,10 +46,10 @@ RESULTS = {
     "request_rejects": forecasting.request_rejects,
     "matched_request_items": forecasting.matched_request_items,
     "tail_features": forecasting.tail_features,
-    "recursive_forecast_stub": forecasting.recursive_forecast_baseline,
+    "recursive_forecast_baseline": forecasting.recursive_forecast_baseline,
     "forecast_upsert": incremental.forecast_upsert,
-    "horizon_totals_stub": forecasting.horizon_totals_baseline,
-    "as_of_recursive_forecast_stub": forecasting.as_of_recursive_forecast_baseline,
+    "horizon_totals_baseline": forecasting.horizon_totals_baseline,
+    "as_of_recursive_forecast_baseline": forecasting.as_of_recursive_forecast_baseline,
 }
 
 SQL = oracle_queries()
