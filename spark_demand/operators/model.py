@@ -201,7 +201,7 @@ def assign_folds(train: DataFrame, folds: int = 3, key: str = "producto", order:
     for i in reversed(range(folds - 1)):
         fold = F.when(F.col("_idx") < bounds[i], F.lit(i)).otherwise(fold)
     return (
-        train.join(F.broadcast(offsets), key)
+        train.join(offsets, key)
         .withColumn("_idx", idx)
         .withColumn("fold", fold.cast("int"))
         .drop("_offset", "_idx")
