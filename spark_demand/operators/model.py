@@ -263,9 +263,10 @@ def search(
     """Random search: mean cross-validated R² per trial; ``best`` marks the highest (ties to
     the lowest trial).  Trials run concurrently as independent Spark jobs.
 
-    With ``max_seconds``, trials still running at the deadline are cancelled through their
-    Spark job group and trials not yet started are skipped; their ``cv_r2`` is null and the
-    best trial is chosen among the finished ones.
+    With ``max_seconds``, trials are started cheapest first (trees x depth), trials still
+    running at the deadline are cancelled through their Spark job group and trials not yet
+    started are skipped; their ``cv_r2`` is null and the best trial is chosen among the
+    finished ones.  Trial numbers always follow the draw order.
     """
     spark = encoded.sparkSession
     sc = spark.sparkContext
@@ -284,8 +285,12 @@ def search(
                 return None
             raise
 
+    order = list(range(len(candidates)))
+    if deadline is not None:
+        order.sort(key=lambda i: (candidates[i].n_estimators * candidates[i].max_depth, i))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(run, i, p) for i, p in enumerate(candidates)]
+        submitted = {i: pool.submit(run, i, candidates[i]) for i in order}
+        futures = [submitted[i] for i in range(len(candidates))]
         if deadline is not None:
             wait(futures, timeout=max(0.0, deadline - time.time()))
             for i, f in enumerate(futures):

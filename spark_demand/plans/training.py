@@ -194,7 +194,7 @@ def hyperparameter_search(
     """
     encoded, _ = _encoded(spark, data_dir)
     try:
-        return materialize(M.search(encoded, trials, seed, parallelism=8, max_seconds=max_seconds), "trials")
+        return materialize(M.search(encoded, trials, seed, parallelism=4, max_seconds=max_seconds), "trials")
     finally:
         encoded.unpersist()
 

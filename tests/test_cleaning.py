@@ -106,3 +106,21 @@ def test_approximate_results_within_stated_error(spark, data_root):
     estimate = cleaning.approx_distinct_products(spark, folder).first()
     assert estimate["rows"] == summary["rows"]
     assert abs(estimate["products"] - summary["products"]) <= 0.15 * summary["products"]
+
+
+def test_results_ignore_input_order_and_partitioning(spark, data_root):
+    from spark_demand.operators import panel as P
+    from spark_demand.sources.tables import read_raw_sales
+
+    raw = read_raw_sales(spark, f"{data_root}/sf0.001")
+    shuffled = raw.orderBy(F.xxhash64("line_id", "producto", "cant", "entrega_emision_gre")).repartition(5)
+
+    def rows(df):
+        rounded = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()]
+        return sorted(rounded, key=repr)
+
+    def clean_and_daily(df):
+        clean = C.clean_lines(stage_sales(df).staged)
+        return rows(clean), rows(P.daily_demand(clean))
+
+    assert clean_and_daily(raw) == clean_and_daily(shuffled)

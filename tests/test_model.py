@@ -90,5 +90,5 @@ def test_time_boxed_search_lists_every_trial(spark):
     space = {"n_estimators": (2, 3), "max_depth": (2, 3), "learning_rate": (0.1, 0.3), "subsample": (0.8, 1.0), "colsample_bytree": (0.8, 1.0)}
     trials = M.search(enc, trials=6, seed=5, space=space, parallelism=2, max_seconds=0.001).collect()
     assert [r["trial"] for r in trials] == list(range(6))
-    assert all(r["cv_r2"] is None for r in trials[2:])
+    assert sum(1 for r in trials if r["cv_r2"] is not None) <= 2
     assert sum(1 for r in trials if r["best"]) <= 1
