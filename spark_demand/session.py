@@ -8,11 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "spark_demand") -> SparkSession:
-    """A session with adaptive execution on; cluster deployments pass their own settings."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "spark_demand", driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session with adaptive execution on; cluster deployments pass their own settings.
+
+    In local mode the driver JVM is also the executor, so its heap holds cached model inputs
+    (Spark ML keeps one binned integer per feature and row); the default 1 GB is too small.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
