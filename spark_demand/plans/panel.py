@@ -10,7 +10,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spark_demand.operators import cleaning as C
 from spark_demand.operators import features as FE
