@@ -21,7 +21,7 @@ from spark_demand.operators import evaluation as E
 from spark_demand.operators import features as FE
 from spark_demand.operators import model as M
 from spark_demand.plans.panel import PanelData, build_panel, clean_sales_table, panel_data
-from spark_demand.session import build_session, checkpoint_root, materialize
+from spark_demand.session import build_session, checkpoint_root, materialize, shared_root
 from spark_demand.sources.csv import read_clean_sales
 from spark_demand.sources.models import SavedModel, load_model, save_model
 
@@ -216,7 +216,7 @@ def _fingerprint(data_dir: str, config: TrainingConfig) -> str:
 
 def trained_model(spark: SparkSession, data_dir: str, config: TrainingConfig = QUICK_CONFIG) -> tuple[str, TrainingResult | None]:
     """Path of a model trained on ``data_dir`` with ``config``, training it when not saved yet."""
-    path = f"{checkpoint_root(spark)}/models/{_fingerprint(data_dir, config)}"
+    path = f"{shared_root(spark)}/models/{_fingerprint(data_dir, config)}"
     try:
         load_model(spark, path)
         return path, None

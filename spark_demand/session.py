@@ -45,6 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured ``spark.checkpoint.dir`` itself, shared by every session that names it.
+
+    Spark checkpoints go to a per-context sub-folder; results meant to outlive one session
+    (such as a trained model reused by later jobs) go here instead.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's intermediate output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
