@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +31,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset (a local run or
-    a test) is a fresh local folder created and registered.
+    When it is unset, a folder below ``spark.sql.warehouse.dir`` is used, which every
+    executor of a session already shares.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="spark-demand-")
-        sc.setCheckpointDir(current)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_intermediate")
+        current = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
