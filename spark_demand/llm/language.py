@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_demand.llm.text import read_table, whole
+from spark_demand.llm.text import hash_sample, read_table, whole
 
 #: Labelled rows to learn from, per language.
 SAMPLE = 500
@@ -136,8 +136,7 @@ def build_trees(grams: pd.DataFrame) -> ContextTrees | None:
 
 def learn_languages(df: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:
     """Trees from at most ``sample`` rows per language of (doc_id, text, lang)."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = df.filter("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn("rank", rank).filter(F.col("rank") <= sample).select("doc_id").distinct()
+    chosen = hash_sample(df.filter("lang is not null and doc_id is not null").select("doc_id", "lang"), "lang", sample).select("doc_id").distinct()
     # The sample has a bounded number of ids, so it may be sent to every executor.
     return build_trees(count_grams(df.filter("lang is not null").join(F.broadcast(chosen), "doc_id").filter("text is not null")).toPandas())
 

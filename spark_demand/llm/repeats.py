@@ -35,7 +35,19 @@ LENGTH = 100
 #: A perfect difference cover: every number below the period is a difference of two elements.
 PERIOD, COVER = 73, (1, 2, 4, 8, 16, 32, 37, 55, 64)
 #: Bytes of text in a block, and in all for each bucket of keys.
-BLOCK, BUCKET = 4 << 20, 32 << 20
+BLOCK, BUCKET = 2 << 20, 8 << 20
+
+
+def packed(ascending: np.ndarray) -> bytes:
+    """Steps between ascending numbers, byte plane by plane, so that the empty ones compress."""
+    steps = np.diff(ascending, prepend=ascending.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
 @cache
@@ -145,29 +157,38 @@ def text_blocks(df: DataFrame, id_column: str, text: str) -> DataFrame:
     return ordered.mapInArrow(joined, "block long, ids array<long>, sizes array<long>, data binary")
 
 
-def ask_buckets(blocks: DataFrame, keys_of, count: int, earlier_only: bool) -> DataFrame:
-    """Per block, a bit for each of its keys: whether another (or an earlier) block has it too."""
+def ask_buckets(blocks: DataFrame, keys_of, count: int, suffixes: bool) -> DataFrame:
+    """Per block, a bit for each of its keys: whether another block has it too.
+
+    For ``suffixes`` only earlier blocks matter, and keys must agree in 96 bits.  Sample keys are
+    cut to 32 bits within their bucket: a chance tie only adds suffixes to sort.
+    """
+    kind = np.uint64 if suffixes else np.uint32
+    cut = np.uint64(0 if suffixes else max(0, 33 - count.bit_length()))
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block, keys, more = keys_of(batch.slice(row, 1).to_pylist()[0])
-                edge = keys.buckets(count)
-                parts = [(k, block, keys.values[a:b].tobytes(), more[a:b].tobytes()) for k, (a, b) in enumerate(zip(edge, edge[1:])) if b > a]
+                edge, parts = keys.buckets(count), []
+                for k in np.flatnonzero(np.diff(edge)).tolist():
+                    a, b = edge[k], edge[k + 1]
+                    parts.append((k, block, packed(((keys.values[a:b] - np.uint64((k << 64) // count)) >> cut).astype(kind)), more[a:b].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts) if parts else [[]] * 4, types)], ["bucket", "block", "keys", "more"])
 
     def tied(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("block")
-        keys, more = np.frombuffer(b"".join(part["keys"]), np.uint64), np.frombuffer(b"".join(part["more"]), np.uint32)
+        found = [unpacked(k, kind) for k in part["keys"]]
+        ends, keys = np.cumsum([len(k) for k in found]), np.concatenate(found)
+        more = np.frombuffer(b"".join(part["more"]), np.uint32)
         order = np.argsort(keys, kind="stable")
-        same = keys[order[1:]] == keys[order[:-1]]
-        if len(more):
-            same &= more[order[1:]] == more[order[:-1]]
+        same = np.diff(keys[order]) == 0
+        if suffixes:
+            same &= np.diff(more[order]) == 0
         bits = np.zeros(len(keys), bool)
         bits[order[1:][same]] = True
-        if not earlier_only:
+        if not suffixes:
             bits[order[:-1][same]] = True
-        ends = np.cumsum(part["keys"].map(len).to_numpy() // 8)
         return pd.DataFrame({"block": part["block"], "bucket": part["bucket"], "bits": [np.packbits(b).tobytes() for b in np.split(bits, ends[:-1])]})
 
     types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed and carriage return.
@@ -23,6 +23,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(whole(text), SPACES), "")
 
 
+def hash_sample(df: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each label, those whose ids have the lowest hashes.
+
+    Shares of a label are cut to ``most`` rows first, so no task ranks a whole label.
+    """
+    share = F.pmod(F.hash("doc_id"), F.lit(256))
+    for keys in ([label, share], [label]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        df = df.withColumn("_rank", rank).filter(F.col("_rank") <= most).drop("_rank")
+    return df
+
+
 def bound(value: Column, body) -> Column:
     """``body`` applied to ``value``, which is computed once.
 

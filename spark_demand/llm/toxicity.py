@@ -21,11 +21,11 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_demand.llm.language import held_out
-from spark_demand.llm.text import read_table, whole
+from spark_demand.llm.text import hash_sample, read_table, whole
 from spark_demand.session import materialize
 
 #: Labelled rows to learn from, per label.
@@ -173,9 +173,8 @@ def learn_toxicity(df: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """At most ``sample`` documents of each label; held-out ones never."""
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     open_labels = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = open_labels.withColumn("rank", rank).filter(F.col("rank") <= sample).drop("rank")
+    chosen = hash_sample(open_labels, "toxic", sample)
     # Twice ``sample`` ids at most, so they may be sent to every executor.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
