@@ -11,6 +11,10 @@ a tied sample are sorted.  Both sorts take one bucket of the key range at a time
 the number of buckets grows with the corpus, so that none outgrows a task.  A block of text sends
 each key once, however often it repeats there.
 
+Large groups of copies would still fill the buckets.  So texts are also cut into sections where
+their content says so, each with the ``length - 1`` bytes that follow.  The suffixes of a
+section that occurs earlier as a whole need no sorting: the earlier section stands for them.
+
 Suffixes are sorted by 96-bit fingerprints of their first ``length`` bytes, as only ties count.
 Missing texts count as empty.  Of rows with one id, those with the smaller text hash come first;
 equal rows follow each other in any order.
@@ -27,6 +31,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from spark_demand.llm.text import read_table, whole
 from spark_demand.session import materialize
@@ -36,6 +41,8 @@ LENGTH = 100
 PERIOD, COVER = 73, (1, 2, 4, 8, 16, 32, 37, 55, 64)
 #: Bytes of text in a block, and in all for each bucket of keys.
 BLOCK, BUCKET = 2 << 20, 8 << 20
+#: Positions hashed in one go, and mean length of a section.
+PIECE, SECTION = 1 << 17, 256
 
 
 def packed(ascending: np.ndarray) -> bytes:
@@ -51,25 +58,27 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 @cache
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    out = np.full(PIECE, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, out=out)
 
 
 def rolling_hash(data: np.ndarray, length: int, seed: int) -> np.ndarray:
     """64-bit fingerprint of the ``length`` bytes from every position on."""
-    n = len(data) - length + 1
-    if n < 1:
-        return np.empty(0, np.uint64)
     rng = np.random.default_rng(seed)
     values, base = rng.integers(0, 1 << 64, 256, np.uint64), int(rng.integers(0, 1 << 62)) * 4 + 3
-    room = 1 << (len(data) - 1).bit_length()
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * _powers(room, base)[: len(data)])])
-    hashes = (sums[length:] - sums[:-length]) * _powers(room, pow(base, -1, 1 << 64))[:n]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0x9E3779B97F4A7C15)
-    return hashes ^ (hashes >> np.uint64(29))
+    powers, inverse = _powers(base), _powers(pow(base, -1, 1 << 64))
+    hashes, sums = np.empty(max(0, len(data) - length + 1), np.uint64), np.zeros(PIECE + 1, np.uint64)
+    for start in range(0, len(hashes), PIECE - length + 1):
+        piece = data[start : start + PIECE]
+        np.cumsum(values[piece] * powers[: len(piece)], out=sums[1 : len(piece) + 1])
+        n = len(piece) - length + 1
+        found = (sums[length : len(piece) + 1] - sums[:n]) * inverse[:n]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0x9E3779B97F4A7C15)
+        hashes[start : start + n] = found ^ (found >> np.uint64(29))
+    return hashes
 
 
 class Keys:
@@ -99,10 +108,29 @@ class Keys:
 class Block:
     """Consecutive documents as one run of bytes."""
 
-    def __init__(self, data: bytes, sizes: list[int], length: int):
-        self.bytes, self.length = np.frombuffer(data, np.uint8), length
-        self.ends = np.cumsum(np.array(sizes, np.int64))
-        self.end_of = np.repeat(self.ends, sizes)
+    def __init__(self, row: dict, length: int):
+        self.data = pa.decompress(row["data"], row["n_bytes"], "zstd", asbytes=True) if row["n_bytes"] else b""
+        self.bytes, self.length = np.frombuffer(self.data, np.uint8), length
+        self.ends = np.cumsum(np.array(row["sizes"], np.int64))
+        self.end_of = np.repeat(self.ends, row["sizes"])
+
+    def sections(self) -> tuple[Keys, np.ndarray, np.ndarray]:
+        """Keys of all sections by number, the second part of their digests, and their starts."""
+        marks = np.flatnonzero(rolling_hash(self.bytes, 16, 4) % np.uint64(SECTION) == 0)
+        starts = np.unique(np.concatenate([marks, self.ends[:-1], [0]]))
+        starts = starts[starts < len(self.bytes)].astype(np.int64)
+        stops = np.minimum(np.append(starts[1:], len(self.bytes)) + self.length - 1, self.end_of[starts])
+        digests = [xxh3_128_digest(self.data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+        parts = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+        keys = Keys(np.arange(len(starts)), parts[:, 0])
+        return keys, parts[keys.at, 1].astype(np.uint32), starts
+
+    def repeated_sections(self, answers: list[dict] | None, count: int) -> np.ndarray:
+        """Per byte, whether it begins a suffix in a section that occurs earlier as a whole."""
+        keys, _, starts = self.sections()
+        seen = np.zeros(len(starts), bool)
+        seen[keys.positions] = keys.answered(answers, count) | ~keys.first
+        return np.repeat(seen, np.diff(np.append(starts, len(self.bytes))))
 
     def sample(self) -> Keys:
         short = self.length - PERIOD + 1
@@ -111,20 +139,24 @@ class Block:
         positions = positions[np.isin(positions % PERIOD, COVER) & (positions + short <= self.end_of[: len(hashes)])]
         return Keys(positions, hashes[positions])
 
-    def suffixes(self, answers: list[dict] | None, count: int) -> Keys:
-        """Suffixes that start up to a period before a sample position tied with another."""
+    def suffixes(self, answers: list[dict] | None, known: np.ndarray, count: int) -> Keys:
+        """Suffixes that start up to a period before a sample position tied with another.
+
+        Those ``known`` to start earlier too are left out.
+        """
         sample = self.sample()
         alone = np.bincount(sample.group, minlength=1) == 1
         tied = sample.positions[sample.answered(answers, count) | ~alone[sample.group]]
         change = np.zeros(len(self.bytes) + 1, np.int32)
         np.add.at(change, np.maximum(tied - PERIOD + 1, 0), 1)
         np.add.at(change, tied + 1, -1)
-        positions = np.flatnonzero(np.cumsum(change[:-1]))
+        positions = np.flatnonzero((np.cumsum(change[:-1]) > 0) & ~known)
         positions = positions[positions + self.length <= self.end_of[positions]]
         return Keys(positions, rolling_hash(self.bytes, self.length, 2)[positions])
 
-    def removed(self, suffixes: Keys, answers: list[dict] | None, count: int) -> np.ndarray:
-        starts = suffixes.positions[suffixes.answered(answers, count) | ~suffixes.first]
+    def removed(self, suffixes: Keys, answers: list[dict] | None, known: np.ndarray, count: int) -> np.ndarray:
+        starts = np.flatnonzero(known)
+        starts = np.concatenate([starts[starts + self.length <= self.end_of[starts]], suffixes.positions[suffixes.answered(answers, count) | ~suffixes.first]])
         change = np.zeros(len(self.bytes) + 1, np.int32)
         change[starts] = 1
         np.subtract.at(change, starts + self.length, 1)
@@ -138,7 +170,7 @@ def text_blocks(df: DataFrame, id_column: str, text: str) -> DataFrame:
         number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
 
         def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"block": number, "ids": ids, "sizes": [len(t) for t in texts], "data": b"".join(texts)}], schema)
+            return pa.RecordBatch.from_pylist([{"block": number, "ids": ids, "sizes": [len(t) for t in texts], "n_bytes": size, "data": pa.compress(b"".join(texts), "zstd", asbytes=True)}], schema)
 
         for batch in batches:
             for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -151,25 +183,26 @@ def text_blocks(df: DataFrame, id_column: str, text: str) -> DataFrame:
         if ids:
             yield block()
 
-    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("data", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_bytes", pa.int64()), ("data", pa.binary())])
     rows = df.select(F.col(id_column).cast("long").alias("id"), F.encode(whole(F.col(text)), "UTF-8").alias("data"))
     ordered = rows.repartitionByRange("id", F.xxhash64("data")).sortWithinPartitions("id", F.xxhash64("data"))
-    return ordered.mapInArrow(joined, "block long, ids array<long>, sizes array<long>, data binary")
+    return ordered.mapInArrow(joined, "block long, ids array<long>, sizes array<long>, n_bytes long, data binary")
 
 
-def ask_buckets(blocks: DataFrame, keys_of, count: int, suffixes: bool) -> DataFrame:
+def ask_buckets(blocks: DataFrame, keys_of, count: int, exact: bool, name: str) -> DataFrame:
     """Per block, a bit for each of its keys: whether another block has it too.
 
-    For ``suffixes`` only earlier blocks matter, and keys must agree in 96 bits.  Sample keys are
+    If ``exact``, only earlier blocks matter, and keys must agree in 96 bits.  Otherwise they are
     cut to 32 bits within their bucket: a chance tie only adds suffixes to sort.
     """
-    kind = np.uint64 if suffixes else np.uint32
-    cut = np.uint64(0 if suffixes else max(0, 33 - count.bit_length()))
+    kind = np.uint64 if exact else np.uint32
+    cut = np.uint64(0 if exact else max(0, 33 - count.bit_length()))
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, keys, more = keys_of(batch.slice(row, 1).to_pylist()[0])
+                values = batch.slice(row, 1).to_pylist()[0]
+                block, (keys, more) = values["block"], keys_of(values)
                 edge, parts = keys.buckets(count), []
                 for k in np.flatnonzero(np.diff(edge)).tolist():
                     a, b = edge[k], edge[k + 1]
@@ -183,18 +216,18 @@ def ask_buckets(blocks: DataFrame, keys_of, count: int, suffixes: bool) -> DataF
         more = np.frombuffer(b"".join(part["more"]), np.uint32)
         order = np.argsort(keys, kind="stable")
         same = np.diff(keys[order]) == 0
-        if suffixes:
+        if exact:
             same &= np.diff(more[order]) == 0
         bits = np.zeros(len(keys), bool)
         bits[order[1:][same]] = True
-        if not suffixes:
+        if not exact:
             bits[order[:-1][same]] = True
         return pd.DataFrame({"block": part["block"], "bucket": part["bucket"], "bits": [np.packbits(b).tobytes() for b in np.split(bits, ends[:-1])]})
 
     types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
     keys = blocks.mapInArrow(sent, "bucket int, block long, keys binary, more binary")
     bits = keys.groupBy("bucket").applyInPandas(tied, "block long, bucket int, bits binary")
-    return bits.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
+    return bits.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias(name))
 
 
 def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -202,23 +235,27 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     if length < PERIOD + 15:
         raise ValueError(f"length must be at least {PERIOD + 15} bytes")
     blocks = materialize(text_blocks(df, id_column, text), "blocks")
-    total = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
+    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     count = total // BUCKET + 1
 
-    def sample_keys(row: dict) -> tuple[int, Keys, np.ndarray]:
-        return row["block"], Block(row["data"], row["sizes"], length).sample(), np.empty(0, np.uint32)
+    def sample_keys(row: dict) -> tuple[Keys, np.ndarray]:
+        return Block(row, length).sample(), np.empty(0, np.uint32)
+
+    def section_keys(row: dict) -> tuple[Keys, np.ndarray]:
+        return Block(row, length).sections()[:2]
 
-    def suffix_keys(row: dict) -> tuple[int, Keys, np.ndarray]:
-        block = Block(row["data"], row["sizes"], length)
-        keys = block.suffixes(row["answers"], count)
-        return row["block"], keys, rolling_hash(block.bytes, length, 3)[keys.at].astype(np.uint32)
+    def suffix_keys(row: dict) -> tuple[Keys, np.ndarray]:
+        block = Block(row, length)
+        keys = block.suffixes(row["samples"], block.repeated_sections(row["sections"], count), count)
+        return keys, rolling_hash(block.bytes, length, 3)[keys.at].astype(np.uint32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(batch.num_rows):
                 row = batch.slice(number, 1).to_pylist()[0]
-                block = Block(row["data"], row["sizes"], length)
-                gone = block.removed(block.suffixes(row["answers"], count), row["suffix_answers"], count)
+                block = Block(row, length)
+                known = block.repeated_sections(row["sections"], count)
+                gone = block.removed(block.suffixes(row["samples"], known, count), row["suffixes"], known, count)
                 out = []
                 for doc_id, size, end in zip(row["ids"], row["sizes"], block.ends):
                     mask = gone[end - size : end]
@@ -227,9 +264,11 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), result)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     result = [pa.int64()] * 4 + [pa.binary()]
-    ranked = blocks.join(materialize(ask_buckets(blocks, sample_keys, count, False), "sample-ties"), "block", "left")
-    ties = materialize(ask_buckets(ranked, suffix_keys, count, True), "suffix-ties").withColumnRenamed("answers", "suffix_answers")
-    return ranked.join(ties, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    samples = materialize(ask_buckets(blocks, sample_keys, count, False, "samples"), "samples")
+    sections = materialize(ask_buckets(blocks, section_keys, count, True, "sections"), "sections")
+    ranked = blocks.join(samples, "block", "left").join(sections, "block", "left")
+    suffixes = materialize(ask_buckets(ranked, suffix_keys, count, True, "suffixes"), "suffixes")
+    return ranked.join(suffixes, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeats_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
