@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,9 @@ def _ledger(spark: SparkSession, table: str) -> list[dict]:
             .json(f"{table}/_ledger")
             .collect()
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 
