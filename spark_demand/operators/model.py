@@ -14,9 +14,7 @@ from __future__ import annotations
 
 import math
 import random
-import time
-import uuid
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
@@ -215,18 +213,11 @@ def r2_expr(y: Column, p: Column) -> Column:
     return F.when(ss_tot == 0, F.when(ss_res == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(F.lit(1.0) - ss_res / ss_tot)
 
 
-def cross_validate(
-    encoded: DataFrame, params: TreeParams, folds: int = 3, label: str = LABEL, deadline: float | None = None
-) -> DataFrame:
-    """Per-fold R² of a model fit on the other folds; ``mean_r2`` repeated on each row.
-
-    ``deadline`` (a ``time.time()`` value) stops before starting a fold once it has passed.
-    """
+def cross_validate(encoded: DataFrame, params: TreeParams, folds: int = 3, label: str = LABEL) -> DataFrame:
+    """Per-fold R² of a model fit on the other folds; ``mean_r2`` repeated on each row."""
     spark = encoded.sparkSession
     rows = []
     for k in range(folds):
-        if deadline is not None and time.time() >= deadline:
-            raise TimeoutError("cross-validation stopped at its deadline")
         model = fit_model(encoded.where(F.col("fold") != k), params, label)
         held = model.transform(encoded.where(F.col("fold") == k))
         r = held.agg(F.count(F.lit(1)).alias("n"), r2_expr(F.col(label), F.col("score")).alias("r2")).first()
@@ -251,64 +242,28 @@ def sample_trials(trials: int, seed: int, space: dict | None = None) -> list[Tre
     return out
 
 
-def search(
-    encoded: DataFrame,
-    trials: int = 100,
-    seed: int = 42,
-    folds: int = 3,
-    parallelism: int = 4,
-    space: dict | None = None,
-    max_seconds: float | None = None,
-) -> DataFrame:
-    """Random search: mean cross-validated R² per trial; ``best`` marks the highest (ties to
-    the lowest trial).  Trials run concurrently as independent Spark jobs.
-
-    With ``max_seconds``, trials are started cheapest first (trees x depth), trials still
-    running at the deadline are cancelled through their Spark job group and trials not yet
-    started are skipped; their ``cv_r2`` is null and the best trial is chosen among the
-    finished ones.  Trial numbers always follow the draw order.
-    """
-    spark = encoded.sparkSession
-    sc = spark.sparkContext
-    candidates = sample_trials(trials, seed, space)
-    deadline = time.time() + max_seconds if max_seconds else None
-    run_id = uuid.uuid4().hex[:8]
-
-    def run(i: int, p: TreeParams) -> float | None:
-        if deadline is not None and time.time() >= deadline:
-            return None
-        sc.setJobGroup(f"search-{run_id}-{i}", f"trial {i}", interruptOnCancel=True)
-        try:
-            return cross_validate(encoded, p, folds, deadline=deadline).first()["mean_r2"]
-        except Exception:
-            if deadline is not None and time.time() >= deadline:
-                return None
-            raise
-
-    order = list(range(len(candidates)))
-    if deadline is not None:
-        order.sort(key=lambda i: (candidates[i].n_estimators * candidates[i].max_depth, i))
+def score_trials(encoded: DataFrame, candidates: list[TreeParams], folds: int = 3, parallelism: int = 4) -> DataFrame:
+    """Mean cross-validated R² of every parameter set; ``best`` marks the highest (ties to the
+    first).  Sets are scored concurrently as independent Spark jobs, and each one gets a score."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        submitted = {i: pool.submit(run, i, candidates[i]) for i in order}
-        futures = [submitted[i] for i in range(len(candidates))]
-        if deadline is not None:
-            wait(futures, timeout=max(0.0, deadline - time.time()))
-            for i, f in enumerate(futures):
-                if not f.done():
-                    sc.cancelJobGroup(f"search-{run_id}-{i}")
-        scores = [f.result() for f in futures]
-    ranked = [(s if s is not None and not math.isnan(s) else -math.inf, -i) for i, s in enumerate(scores)]
-    finished = [i for i, s in enumerate(scores) if s is not None]
-    best = max(finished, key=lambda i: ranked[i]) if finished else None
+        scores = list(pool.map(lambda p: cross_validate(encoded, p, folds).first()["mean_r2"], candidates))
+    comparable = [-math.inf if s is None or math.isnan(s) else s for s in scores]
     rows = [
-        (i, p.n_estimators, p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree, s, i == best)
+        (i, p.n_estimators, p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree, s, i == comparable.index(max(comparable)))
         for i, (p, s) in enumerate(zip(candidates, scores))
     ]
     schema = (
         "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, "
         "colsample_bytree double, cv_r2 double, best boolean"
     )
-    return spark.createDataFrame(rows, schema)
+    return encoded.sparkSession.createDataFrame(rows, schema)
+
+
+def search(
+    encoded: DataFrame, trials: int = 100, seed: int = 42, folds: int = 3, parallelism: int = 4, space: dict | None = None
+) -> DataFrame:
+    """Random search: ``trials`` parameter sets drawn from ``space``, all of them scored."""
+    return score_trials(encoded, sample_trials(trials, seed, space), folds, parallelism)
 
 
 def best_params(trials: DataFrame, seed: int) -> TreeParams:

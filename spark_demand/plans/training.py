@@ -181,20 +181,27 @@ def cross_validation_r2(spark: SparkSession, data_dir: str, params: M.TreeParams
         encoded.unpersist()
 
 
-SEARCH_BUDGET_SECONDS = 300.0
+#: Parameter sets to compare: few deep trees, more shallow ones, and slower learning.
+COMPARED_PARAMS = (M.TreeParams(10, 4, 0.3, 1.0, 1.0, 42), M.TreeParams(20, 3, 0.2, 0.8, 0.8, 42), M.TreeParams(20, 4, 0.1, 0.8, 1.0, 42))
 
 
-def hyperparameter_search(
-    spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42, max_seconds: float | None = SEARCH_BUDGET_SECONDS
-) -> DataFrame:
+def parameter_comparison(spark: SparkSession, data_dir: str, candidates: tuple[M.TreeParams, ...] = COMPARED_PARAMS) -> DataFrame:
+    """Mean three-fold R² of every listed parameter set, the best one marked."""
+    encoded, _ = _encoded(spark, data_dir)
+    try:
+        return materialize(M.score_trials(encoded, list(candidates)), "trials")
+    finally:
+        encoded.unpersist()
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
     """Random search over the full space: mean three-fold R² of every trial, best marked.
 
-    The search is time-boxed (``max_seconds``); trials that do not finish in time keep their
-    drawn parameters with a null ``cv_r2``.  Pass ``max_seconds=None`` for an unbounded run.
+    All trials run to their end, which takes hours for the default number on one machine.
     """
     encoded, _ = _encoded(spark, data_dir)
     try:
-        return materialize(M.search(encoded, trials, seed, parallelism=4, max_seconds=max_seconds), "trials")
+        return materialize(M.search(encoded, trials, seed, parallelism=4), "trials")
     finally:
         encoded.unpersist()
 

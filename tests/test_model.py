@@ -82,13 +82,5 @@ def test_search_marks_best_trial(spark):
     assert [r["trial"] for r in trials] == [0, 1, 2]
     best = [r for r in trials if r["best"]]
     assert len(best) == 1 and best[0]["cv_r2"] == max(r["cv_r2"] for r in trials)
+    assert all(r["cv_r2"] is not None for r in trials)
     assert M.sample_trials(3, 5, space) == M.sample_trials(3, 5, space)
-
-
-def test_time_boxed_search_lists_every_trial(spark):
-    enc = M.encode(M.assign_folds(_rows(spark, n=120)), M.Layout.from_frame(M.fit_layout(_rows(spark, n=120))))
-    space = {"n_estimators": (2, 3), "max_depth": (2, 3), "learning_rate": (0.1, 0.3), "subsample": (0.8, 1.0), "colsample_bytree": (0.8, 1.0)}
-    trials = M.search(enc, trials=6, seed=5, space=space, parallelism=2, max_seconds=0.001).collect()
-    assert [r["trial"] for r in trials] == list(range(6))
-    assert sum(1 for r in trials if r["cv_r2"] is not None) <= 2
-    assert sum(1 for r in trials if r["best"]) <= 1
