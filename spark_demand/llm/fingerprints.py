@@ -47,24 +47,34 @@ def signature(found: Column, all_terms: Column) -> Column:
     """Hashes of the whole sorted term list and of its part in every sub-lexicon; '0000' if none."""
 
     def thinned(sets: Column, draw: Column, level: Column) -> Column:
-        return F.concat(sets, F.array(F.filter(F.element_at(sets, -1), lambda t: F.pmod(F.xxhash64(t, draw, level), F.lit(4)) == 0)))
+        return F.concat(sets, F.array(F.filter(F.element_at(sets, -1), lambda t: F.xxhash64(t, draw, level).bitwiseAND(3) == 0)))
 
     def draws(sorted_terms: Column) -> Column:
-        one = lambda draw: F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(DENSITIES)), F.array(sorted_terms), lambda sets, level: thinned(sets, draw, level)), 2, DENSITIES)
+        # Terms are hashes already: two bits of their own decide the first, largest part of a draw.
+        def one(draw: Column) -> Column:
+            bits = F.call_function("shiftleft", F.lit(3).cast("bigint"), 2 * draw)
+            quarter = bound(bits, lambda mask: F.filter(sorted_terms, lambda t: t.bitwiseAND(mask) == 0))
+            return F.aggregate(F.sequence(F.lit(2), F.lit(DENSITIES)), F.array(quarter), lambda sets, level: thinned(sets, draw, level))
+
         return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(DRAWS)), one))
 
     mark = lambda h: F.lower(F.hex(h.bitwiseAND(0x7FFF) + 0x8000))
-    slots = bound(F.array_sort(found), lambda t: F.transform(draws(t), lambda part: F.when(F.size(part) == 0, "0000").otherwise(mark(F.xxhash64(part)))))
-    full = F.when(F.size(found) == 0, all_terms).otherwise(F.xxhash64(F.array_sort(found)))
+    slots = bound(F.sort_array(found), lambda t: F.transform(draws(t), lambda part: F.when(F.size(part) == 0, "0000").otherwise(mark(F.xxhash64(part)))))
+    full = F.when(F.size(found) == 0, all_terms).otherwise(F.xxhash64(F.sort_array(found)))
     return F.concat(F.lpad(F.lower(F.hex(full)), 16, "0"), F.array_join(slots, ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """From 0 to 1: equal sub-lexicon hashes among those that either fingerprint fills."""
-    starts = F.sequence(F.lit(17), F.lit(17 + 4 * (DRAWS * DENSITIES - 1)), F.lit(4))
-    filled = F.filter(starts, lambda i: (F.substring(a, i, F.lit(4)) != "0000") | (F.substring(b, i, F.lit(4)) != "0000"))
-    equal = lambda at: F.size(F.filter(at, lambda i: F.substring(a, i, F.lit(4)) == F.substring(b, i, F.lit(4))))
-    return F.when(a == b, 1.0).otherwise(bound(filled, lambda at: F.coalesce(equal(at) / F.nullif(F.size(at), F.lit(0)), F.lit(0.0))))
+    starts = F.sequence(F.lit(9), F.lit(9 + 2 * (DRAWS * DENSITIES - 1)), F.lit(2))
+    empty = F.unhex(F.lit("0000"))
+
+    def compared(both: Column) -> Column:
+        slot = lambda side, i: F.substring(both[side], i, F.lit(2))
+        filled = F.filter(starts, lambda i: (slot("a", i) != empty) | (slot("b", i) != empty))
+        return bound(filled, lambda at: F.coalesce(F.size(F.filter(at, lambda i: slot("a", i) == slot("b", i))) / F.nullif(F.size(at), F.lit(0)), F.lit(0.0)))
+
+    return F.when(a == b, 1.0).otherwise(bound(F.struct(F.unhex(a).alias("a"), F.unhex(b).alias("b")), compared))
 
 
 def with_next(df: DataFrame, order: str, text: str) -> DataFrame:
@@ -96,7 +106,7 @@ def fingerprint_pairs(df: DataFrame, lex: DataFrame, first: str, second: str, ke
     """
     present = F.struct(F.lit(0).cast("bigint").alias("term"), F.lit(0).alias("side"))
     sided = lambda column, side: F.transform(column, lambda t: F.struct(t.alias("term"), F.lit(side).alias("side")))
-    hashed = df.withColumns({"_a": F.array_sort(terms(F.col(first))), "_b": F.array_sort(terms(F.col(second)))}).select(
+    hashed = df.withColumns({"_a": F.sort_array(terms(F.col(first))), "_b": F.sort_array(terms(F.col(second)))}).select(
         *keys, F.xxhash64("_a").alias("_all_a"), F.xxhash64("_b").alias("_all_b"), F.explode(F.concat(F.array(present), sided("_a", 1), sided("_b", 2))).alias("_t")
     )
     # Term 0 stands for the row itself, so that one without lexicon terms is not lost.
