@@ -99,23 +99,28 @@ def with_next(df: DataFrame, order: str, text: str) -> DataFrame:
     return both.withColumns({"place": F.row_number().over(w), "next_text": F.lead(text).over(w)})
 
 
-def fingerprint_pairs(df: DataFrame, lex: DataFrame, first: str, second: str, keys: list[str]) -> DataFrame:
+def fingerprint_pairs(df: DataFrame, lex: DataFrame, first: str, second: str, keys: list[str], carried: tuple[str, ...] = ()) -> DataFrame:
     """``fingerprint_a`` and ``fingerprint_b`` of two text columns; ``keys`` identify a row.
 
-    A row and its terms stay in one partition when ``df`` is partitioned by a key.
+    Each term travels with the keys alone; the ``carried`` columns travel once per row.  A row
+    and its terms stay in one partition when ``df`` is partitioned by a key.
     """
-    present = F.struct(F.lit(0).cast("bigint").alias("term"), F.lit(0).alias("side"))
-    sided = lambda column, side: F.transform(column, lambda t: F.struct(t.alias("term"), F.lit(side).alias("side")))
-    hashed = df.withColumns({"_a": F.sort_array(terms(F.col(first))), "_b": F.sort_array(terms(F.col(second)))}).select(
-        *keys, F.xxhash64("_a").alias("_all_a"), F.xxhash64("_b").alias("_all_b"), F.explode(F.concat(F.array(present), sided("_a", 1), sided("_b", 2))).alias("_t")
-    )
+    hashed = df.withColumns({"_a": F.sort_array(terms(F.col(first))), "_b": F.sort_array(terms(F.col(second)))})
+    once = F.struct(*carried, F.xxhash64("_a").alias("_all_a"), F.xxhash64("_b").alias("_all_b"))
+    item = lambda term, side, row: F.struct(term.alias("term"), F.lit(side).alias("side"), row.alias("row"))
+    sided = lambda found, side: F.transform(found, lambda t: item(t, side, F.when(F.lit(False), once)))
     # Term 0 stands for the row itself, so that one without lexicon terms is not lost.
+    items = F.concat(
+        F.array(item(F.lit(0).cast("bigint"), 0, once)),
+        sided(F.array_intersect("_a", "_b"), 3), sided(F.array_except("_a", "_b"), 1), sided(F.array_except("_b", "_a"), 2),
+    )
     known = lex.unionByName(lex.sparkSession.range(1).select(F.col("id").alias("term")))
     if lex.count() <= BROADCAST_TERMS:
         known = F.broadcast(known)
-    of = lambda side: F.collect_list(F.when(F.col("side") == side, F.col("term")))
-    grouped = hashed.select("*", "_t.*").drop("_t").join(known, "term").groupBy(*keys, "_all_a", "_all_b").agg(of(1).alias("_a"), of(2).alias("_b"))
-    return grouped.select(*keys, signature(F.col("_a"), F.col("_all_a")).alias("fingerprint_a"), signature(F.col("_b"), F.col("_all_b")).alias("fingerprint_b"))
+    of = lambda side: F.collect_list(F.when(F.col("side").bitwiseAND(side) != 0, F.col("term")))
+    exploded = hashed.select(*keys, F.explode(items).alias("_t")).select(*keys, "_t.*")
+    grouped = exploded.join(known, "term").groupBy(*keys).agg(of(1).alias("_a"), of(2).alias("_b"), F.first("row", ignorenulls=True).alias("row")).select(*keys, "_a", "_b", "row.*")
+    return grouped.select(*keys, *carried, signature(F.col("_a"), F.col("_all_a")).alias("fingerprint_a"), signature(F.col("_b"), F.col("_all_b")).alias("fingerprint_b"))
 
 
 def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     rows = with_next(docs, "doc_id", "text").withColumn("edited", edited).withColumns({"n_chars": F.length("text").cast("bigint"), "edited_sha256": F.sha2("edited", 256)})
-    marked = fingerprint_pairs(rows, lex, "text", "edited", ["block", "place", "borrowed", "doc_id", "n_chars", "edited_sha256"])
+    marked = fingerprint_pairs(rows, lex, "text", "edited", ["block", "place"], ("borrowed", "doc_id", "n_chars", "edited_sha256"))
     following = marked.withColumn("_next", F.lead("fingerprint_a").over(Window.partitionBy("block").orderBy("place")))
     return following.filter(~F.col("borrowed")).select(
         "doc_id", "n_chars", "edited_sha256", F.col("fingerprint_a").alias("fingerprint"), F.col("fingerprint_b").alias("edited_fingerprint"),
