@@ -2,8 +2,10 @@
 
 Insults are often disguised: letters become digits or signs (``1d10t``), stand apart
 (``i d i o t``) or repeat (``idiooot``).  Each suspicious stretch becomes a lattice of the letters
-that may have been meant.  Viterbi decoding finds the most likely path under a character model
-and a fixed price for each kind of disguise.  Plain words have one path only, themselves.
+that may have been meant.  Viterbi decoding finds the most likely path under a model of characters
+and frequent words, and a fixed price for each kind of disguise.  Plain words have one path only,
+themselves.  Where letters stand apart, the lattice also holds the places where words may end, as
+in ``a n i d i o t``.
 
 The score uses words and word beginnings that mark toxic training texts.  Model and weights come
 from a bounded sample of labelled rows (``SAMPLE`` per label); scoring reads whole texts.  A missing
@@ -17,7 +19,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from zlib import crc32
 
 import pandas as pd
@@ -30,25 +32,26 @@ from spark_demand.session import materialize
 
 #: Labelled rows to learn from, per label.
 SAMPLE = 3000
-#: Most marks (words or word beginnings) and character runs that a model keeps.
-MARKS, GRAMS = 5000, 60_000
+#: Most marks (words or word beginnings), character runs and frequent words that a model keeps.
+MARKS, GRAMS, WORDS = 5000, 60_000, 30_000
 #: Letters that a sign may stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 #: Shortest word beginning that can be a mark, and how much of a word beginnings may take.
 STEM, LONGEST_STEM = 4, 7
-#: Price in nats of reading a sign as a letter, and of dropping a repeated letter.
-SIGN_PRICE, REPEAT_PRICE = 1.0, 0.5
+#: Price in nats of reading a sign as a letter, of dropping a repeated letter, and of a word that is not a frequent one.
+SIGN_PRICE, REPEAT_PRICE, RARE_PRICE = 1.0, 0.5, 3.0
 
 #: Tokens whose marks a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(LEET))
-APART = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)")  # letters with blanks between them
+_ONE = rf"(?:[^\W\d_]|[{_SIGNS}])"  # a letter, or a sign that may stand for one
+APART = re.compile(rf"(?<![^\W_]){_ONE}(?: {_ONE}){{2,}}(?![^\W_])")  # letters and signs with blanks between them
 SUSPECT = re.compile(
-    rf"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){{2,}}(?![^\W_])"  # letters standing apart
+    rf"(?<![^\W_])(?P<apart>{_ONE}(?:(?:[.\-_]|\*(?!\*)){_ONE}){{2,}})(?![^\W_])"  # the same with dots, dashes or single stars
     rf"|[^\W\d_]*[{_SIGNS}]+[^\W\d_](?:[{_SIGNS}]*[^\W\d_])*[0-9]*"  # signs before or between letters
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
+    rf"|[^\W\d_]*(?P<same>[^\W\d_])(?P=same){{2}}[^\W\d_]*"  # a letter three times or more
 )
 
 
@@ -63,49 +66,69 @@ class ToxicityModel:
     marks: dict[str, float]  # log odds of a word or word beginning
     prior: float
     slope: float = 1.0
+    words: dict[str, float] = field(default_factory=dict)  # log probability of frequent words and of marks
 
-    def restored(self, stretch: str) -> str:
-        """The most likely letters behind a suspicious stretch (Viterbi over the lattice)."""
-        # Only letters that stand apart hold blanks or dots; those separate nothing.
-        letters = re.sub(r"[ .\-_]|(?<=^.)\*(?=.\*)", "", stretch)
+    def restored(self, signs: str, apart: bool = False) -> str:
+        """The most likely letters behind a suspicious stretch (Viterbi over the lattice).
+
+        Where the signs stood ``apart``, a word may end after each of them.
+        """
+        if not WORD.search(signs):
+            return signs
         columns = []
-        for run in re.finditer(r"(.)\1*", letters):
+        for run in re.finditer(r"(.)\1*", signs):
             sign, count = run[1], len(run[0])
             meant = LEET.get(sign, sign)
             price = 0.0 if meant == sign else SIGN_PRICE
             most = min(count, 2)
-            columns.append([(c * k, price + REPEAT_PRICE * (count - k if count > 2 else 2 * (count - k))) for c in meant for k in range(1, most + 1)])
-        best = {"  ": (0.0, "")}
+            options = [(c * k, price + REPEAT_PRICE * (count - k if count > 2 else 2 * (count - k))) for c in meant for k in range(1, most + 1)]
+            if apart:
+                options += [(" ".join(letters), cost) for letters, cost in options if len(letters) > 1]
+                options += [(" " + letters, cost) for letters, cost in options if columns]
+            columns.append(options)
+        best = {"  ": (0.0, None)}  # cost and way, a chain of letters, by state
         for options in [*columns, [(" ", 0.0)]]:
-            reached: dict[str, tuple[float, str]] = {}
-            for state, (cost, text) in best.items():
+            reached: dict[str, tuple[float, tuple]] = {}
+            for state, (cost, way) in best.items():
                 for letters, price in options:
                     total, end = cost + price, state
                     for c in letters:
-                        total -= self.grams.get(end + c, -12.0)
-                        end = end[1] + c
+                        total -= self.grams.get(end[-2:] + c, -12.0)
+                        if c == " ":
+                            total, end = total - self.gains.get(end, 0.0), "  "
+                        else:
+                            end = end + c if end + c in self.heads else end[-1] + c
                     if end not in reached or total < reached[end][0]:
-                        reached[end] = (total, text + letters)
+                        reached[end] = (total, (way, letters))
             best = reached
-        return min(best.values())[1].strip()
+        way, chosen = best["  "][1], []
+        while way:
+            way, letters = way
+            chosen.append(letters)
+        return "".join(reversed(chosen)).strip()
 
     def restore(self, text: str) -> str:
         """Lower-cased text with every suspicious stretch replaced by what it stands for."""
-        return SUSPECT.sub(lambda m: self.restored(m[0]), text.lower())
+        return SUSPECT.sub(lambda m: self.restored(m["apart"][::2], True) if m["apart"] else self.restored(m[0]), text.lower())
+
+    def strongest(self, words: list[str]) -> str | None:
+        """The strongest mark among words."""
+        marks = [b for w in words if w[:STEM] in self.stems for b in beginnings(w) if b in self.marks]
+        return max(marks, key=self.marks.get, default=None)
 
     def mark(self, token: str) -> str | None:
         """The strongest mark among the restored words of a token; remembered for a while."""
         if token not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            marks = [b for w in WORD.findall(self.restore(token)) if w[:STEM] in self.stems for b in beginnings(w) if b in self.marks]
-            self.known[token] = max(marks, key=self.marks.get, default=None)
+            self.known[token] = self.strongest(WORD.findall(self.restore(token)))
         return self.known[token]
 
     def evidence(self, text: str) -> float:
         """Log odds of the marks in a text, each counted once."""
         text = text.lower()
-        found = set(map(self.mark, {*text.split(), *(m[0] for m in APART.finditer(text))}))
+        spelled = (word for m in APART.finditer(text) for word in self.restored(m[0][::2], True).split())
+        found = {*map(self.mark, set(text.split())), *(self.strongest([word]) for word in spelled)}
         return sum(self.marks[m] for m in found if m)
 
     def score(self, text: str) -> float:
@@ -114,6 +137,11 @@ class ToxicityModel:
     def __post_init__(self):
         self.stems = {m.rstrip(" *")[:STEM] for m in self.marks}
         self.known: dict[str, str | None] = {}
+        # What a frequent word is likelier than its letters, and how such words begin.  A path keeps
+        # all letters of a word that may still become one of these, and else the last two.
+        spelled = {f"  {w}": p + RARE_PRICE - sum(self.grams.get(f"  {w} "[i : i + 3], -12.0) for i in range(len(w) + 1)) for w, p in self.words.items()}
+        self.gains = {w: gain for w, gain in spelled.items() if gain > 0}
+        self.heads = {w[:k] for w in self.gains for k in range(3, len(w) + 1)}
 
 
 def count_features(df: DataFrame) -> DataFrame:
@@ -163,12 +191,18 @@ def learn_toxicity(df: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     surprise = F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (both * (1 - share)))).otherwise(0.0)
     words = counts.filter("kind = 'm' and toxic > 1").withColumns({"odds": odds, "surprise": surprise})
     marks = words.filter((F.col("odds") > 2.5) & (F.col("surprise") > math.log(max(counts.count(), 1)) + 1)).orderBy(F.desc("surprise"), "feature").limit(MARKS)
-    grams = counts.filter("kind = 'g'").select("feature", (F.col("other") / max(other, 1) + F.col("toxic") / toxic).alias("n")).orderBy(F.desc("n"), "feature").limit(GRAMS)
+    marked = {r["feature"]: r["odds"] for r in marks.collect()}
+    weighed = counts.withColumn("n", F.col("other") / max(other, 1) + F.col("toxic") / toxic)
+    grams = weighed.filter("kind = 'g'").select("feature", "n").orderBy(F.desc("n"), "feature").limit(GRAMS)
     after = defaultdict(float)
     rows = [(r["feature"], r["n"]) for r in grams.collect()]
     for gram, weight in rows:
         after[gram[:2]] += weight
-    return ToxicityModel({g: math.log(w / (after[g[:2]] + 1e-3)) for g, w in rows}, {r["feature"]: r["odds"] for r in marks.collect()}, min(prior, -1.0) - 2.0)
+    whole_words = weighed.filter((F.col("kind") == "m") & F.col("feature").endswith(" "))
+    total = whole_words.agg(F.sum("n")).first()[0]
+    frequent = whole_words.orderBy(F.col("feature").isin(list(marked)).desc(), F.desc("n"), "feature").limit(MARKS + WORDS)
+    words = {r["feature"][:-1]: math.log(r["n"] / total) for r in frequent.select("feature", "n").collect()}
+    return ToxicityModel({g: math.log(w / (after[g[:2]] + 1e-3)) for g, w in rows}, marked, min(prior, -1.0) - 2.0, words=words)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
