@@ -32,13 +32,15 @@ CLASSES = (
     ("entropy_hex", r"(?<![A-Za-z0-9+/_-])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_-])", 2.9),
     ("entropy_token", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}", 3.7),
 )
-#: Public by nature: UUIDs, digests with a named algorithm, placeholders, paths of plain words.
+#: Public by nature: UUIDs, digests with a named algorithm, keys printed in manuals, paths of plain words.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^(?i:sha(1|256|384|512)-)",
-    r"(?i:example|placeholder|changeme|x{6,})",
+    r"^[A-Za-z0-9+/]{30}EXAMPLEKEY$",
     r"^[A-Za-z]*([/_-][A-Za-z]*|[/_-][0-9]{1,4})+$",
 )
+#: Parts of a path between the segments that hold a placeholder; those say nothing about their neighbours.
+PARTS = r"(?<![^/])(?:(?![^/]*(?i:example|placeholder|changeme|x{6,}))(?:[^/]++/?+|/))++"
 WINDOW = 20
 
 
@@ -106,7 +108,11 @@ def _spans(kind: str, matches: Column) -> Column:
 
 
 def _random_spans(text: Column, kind: str, pattern: str, limit: float) -> Column:
-    candidates = F.filter(located(text, pattern), lambda m: ~_allowed(m["found"]))
+    def parts(whole_match: Column) -> Column:
+        return F.transform(located(whole_match["found"], PARTS), lambda p: F.struct((whole_match["start"] + p["start"]).alias("start"), p["found"].alias("found")))
+
+    matches = F.filter(located(text, pattern), lambda m: ~_allowed(m["found"]))
+    candidates = F.filter(F.flatten(F.transform(matches, parts)), lambda m: m["found"].rlike(pattern) & ~_allowed(m["found"]))
     windows = F.transform(candidates, lambda m: F.struct(m["start"].alias("at"), entropy_windows(m["found"], limit).alias("high")))
     return F.transform(F.filter(windows, lambda x: x["high"]["start"].isNotNull()), lambda x: _span(kind, x["at"] + x["high"]["start"], x["at"] + x["high"]["end"]))
 
