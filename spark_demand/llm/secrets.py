@@ -37,7 +37,7 @@ ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^(?i:sha(1|256|384|512)-)",
     r"^[A-Za-z0-9+/]{30}EXAMPLEKEY$",
-    r"^[A-Za-z]*([/_-][A-Za-z]*|[/_-][0-9]{1,4})+$",
+    r"^[A-Za-z]*+(?:[/_-](?:[0-9]{1,4}|[A-Za-z]*+))++$",  # never steps back, so its length does not matter
 )
 #: Parts of a path between the segments that hold a placeholder; those say nothing about their neighbours.
 PARTS = r"(?<![^/])(?:(?![^/]*(?i:example|placeholder|changeme|x{6,}))(?:[^/]++/?+|/))++"

@@ -48,10 +48,11 @@ WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(LEET))
 _ONE = rf"(?:[^\W\d_]|[{_SIGNS}])"  # a letter, or a sign that may stand for one
 APART = re.compile(rf"(?<![^\W_]){_ONE}(?: {_ONE}){{2,}}(?![^\W_])")  # letters and signs with blanks between them
+#: Words and signs are searched from where they begin only: a new search from each letter would take very long on long words.
 SUSPECT = re.compile(
     rf"(?<![^\W_])(?P<apart>{_ONE}(?:(?:[.\-_]|\*(?!\*)){_ONE}){{2,}})(?![^\W_])"  # the same with dots, dashes or single stars
-    rf"|[^\W\d_]*[{_SIGNS}]+[^\W\d_](?:[{_SIGNS}]*[^\W\d_])*[0-9]*"  # signs before or between letters
-    rf"|[^\W\d_]*(?P<same>[^\W\d_])(?P=same){{2}}[^\W\d_]*"  # a letter three times or more
+    rf"|(?<![^\W\d_])(?<![{_SIGNS}])[^\W\d_]*[{_SIGNS}]+[^\W\d_](?:[{_SIGNS}]*[^\W\d_])*[0-9]*"  # signs before or between letters
+    rf"|(?<![^\W\d_])[^\W\d_]*(?P<same>[^\W\d_])(?P=same){{2}}[^\W\d_]*"  # a letter three times or more
 )
 
 
