@@ -21,7 +21,7 @@ from spark_demand.session import materialize
 
 def _with_rows(docs: DataFrame) -> DataFrame:
     """Documents (``doc``) with a number for every row, as ids may be missing or repeated."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), "text", "source"), "numbered")
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
     numbered = _with_rows(docs)
-    groups = near_duplicate_groups(numbered, "row")
+    groups = near_duplicate_groups(numbered, "row", "doc.text")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
     return numbered.join(first, "row", "left_semi").select("doc.*")
 
@@ -47,7 +47,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents left out, kept or repeated so that sources get their share of words."""
     numbered = _with_rows(docs)
-    copies = mix_sources(numbered, "row").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    copies = mix_sources(numbered, "row", "doc.text", "doc.source").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
     repeated: Column = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     return numbered.join(copies, "row").select("doc", repeated.alias("copy")).select("doc.*")
 

@@ -27,6 +27,8 @@ from spark_demand.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATUR
 
 LAYOUT_SCHEMA = "position int, feature string, source string, level string"
 LABEL = "cantidad"
+#: How many equal rows a training row stands for.
+WEIGHT = "filas"
 
 
 @dataclass(frozen=True)
@@ -94,19 +96,20 @@ def index_column(source: str) -> str:
     return f"_idx_{source}"
 
 
-def add_indices(df: DataFrame, layout: Layout, levels: str = "fitted") -> DataFrame:
-    """Add one index column per categorical source.
+def add_indices(df: DataFrame, layout: Layout, levels: str = "fitted", sources: list[str] | None = None) -> DataFrame:
+    """Add one index column per categorical source, or per one of ``sources``.
 
     ``levels``: ``'fitted'`` uses the layout (unseen and baseline levels -> last index);
     ``'per_frame'`` also treats the frame's own first level as baseline, as a drop-first
     encoding of that frame alone would; ``'none'`` zeroes every indicator.
     """
+    sources = [c for c in layout.sources() if sources is None or c in sources]
     own_first = {}
-    if levels == "per_frame":
-        row = df.agg(*[F.min(c).alias(c) for c in layout.sources()]).first()
-        own_first = {c: row[c] for c in layout.sources()}
+    if levels == "per_frame" and sources:
+        row = df.agg(*[F.min(c).alias(c) for c in sources]).first()
+        own_first = {c: row[c] for c in sources}
     new = {}
-    for c in layout.sources():
+    for c in sources:
         lv = layout.levels[c]
         k = len(lv)
         if levels == "none":
@@ -158,11 +161,22 @@ def nonzero_features(encoded: DataFrame, keys: list[str]) -> DataFrame:
     return exploded.where(F.col("value") != 0).select(*keys, (F.col("_p") + 1).cast("int").alias("position"), "value")
 
 
+def weighted_rows(rows: DataFrame, *keep: str, label: str = LABEL) -> DataFrame:
+    """Training rows that agree in label, inputs and the columns in ``keep``, once, with their number.
+
+    Days without sales make up most of a panel and give only a few different rows per product, so this
+    takes most of the work out of every fit without changing what the trees minimise.
+    """
+    columns = dict.fromkeys([*keep, label, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES])
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
 def regressor(params: TreeParams, features: str = "features", label: str = LABEL) -> GBTRegressor:
     """Squared-error gradient-boosted trees; column sampling is per split in Spark ML."""
     return GBTRegressor(
         featuresCol=features,
         labelCol=label,
+        weightCol=WEIGHT,
         predictionCol="score",
         lossType="squared",
         maxIter=params.n_estimators,
@@ -175,8 +189,8 @@ def regressor(params: TreeParams, features: str = "features", label: str = LABEL
 
 
 def fit_model(encoded: DataFrame, params: TreeParams, label: str = LABEL):
-    """Fit one global model of ``label`` on already-encoded rows."""
-    return regressor(params, label=label).fit(encoded)
+    """Fit one global model of ``label`` on already-encoded rows, each counted ``filas`` times if it has that column."""
+    return regressor(params, label=label).fit(_weighed(encoded))
 
 
 def assign_folds(train: DataFrame, folds: int = 3, key: str = "producto", order: str = "fecha") -> DataFrame:
@@ -206,11 +220,22 @@ def assign_folds(train: DataFrame, folds: int = 3, key: str = "producto", order:
     )
 
 
-def r2_expr(y: Column, p: Column) -> Column:
-    """Aggregate R² with the constant-label rule (1 if perfect, else 0)."""
-    ss_res = F.sum((y - p) * (y - p))
-    ss_tot = F.var_pop(y) * F.count(F.lit(1))
-    return F.when(ss_tot == 0, F.when(ss_res == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(F.lit(1.0) - ss_res / ss_tot)
+def _weighed(rows: DataFrame) -> DataFrame:
+    return rows if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1.0))
+
+
+def weighted_r2(scored: DataFrame, label: str = LABEL) -> tuple[int, float | None]:
+    """Number of rows and R² of ``score``, rows counted by weight; a constant label gives 1 if perfect, else 0.
+
+    The mean comes first, as a difference of large sums of squares would lose digits.
+    """
+    scored, y, p, w = _weighed(scored), F.col(label), F.col("score"), F.col(WEIGHT)
+    total = scored.agg(F.sum(w).alias("n"), (F.sum(w * y) / F.sum(w)).alias("mean")).first()
+    if not total["n"]:
+        return 0, None
+    lost = scored.agg(F.sum(w * (y - p) * (y - p)).alias("res"), F.sum(w * (y - total["mean"]) * (y - total["mean"])).alias("tot")).first()
+    r2 = 1 - lost["res"] / lost["tot"] if lost["tot"] else float(lost["res"] == 0)
+    return int(total["n"]), r2
 
 
 def cross_validate(encoded: DataFrame, params: TreeParams, folds: int = 3, label: str = LABEL) -> DataFrame:
@@ -219,9 +244,7 @@ def cross_validate(encoded: DataFrame, params: TreeParams, folds: int = 3, label
     rows = []
     for k in range(folds):
         model = fit_model(encoded.where(F.col("fold") != k), params, label)
-        held = model.transform(encoded.where(F.col("fold") == k))
-        r = held.agg(F.count(F.lit(1)).alias("n"), r2_expr(F.col(label), F.col("score")).alias("r2")).first()
-        rows.append((k, r["n"], r["r2"]))
+        rows.append((k, *weighted_r2(model.transform(encoded.where(F.col("fold") == k)), label)))
     mean = sum(r[2] for r in rows) / len(rows) if rows else None
     return spark.createDataFrame([(k, n, r2, mean) for k, n, r2 in rows], "fold int, n bigint, r2 double, mean_r2 double")
 
@@ -273,60 +296,3 @@ def best_params(trials: DataFrame, seed: int) -> TreeParams:
 
 def params_dict(params: TreeParams) -> dict:
     return asdict(params)
-
-
-# Boosted trees as one column expression.
-#
-# A fitted ensemble is a weighted sum of decision trees; each tree is a nest of
-# ``CASE WHEN x_i <= t THEN left ELSE right END`` (Spark ML sends a value left when it is
-# <= the threshold, NaN and null go right) or, for indicators, ``x_i IN (left categories)``.  Compiling small models this way lets a
-# recursive forecast run as one higher-order expression per row instead of one job per step.
-
-MAX_COMPILED_NODES = 20000
-
-
-def _node_count(node) -> int:
-    if node.getClass().getSimpleName() == "InternalNode":
-        return 1 + _node_count(node.leftChild()) + _node_count(node.rightChild())
-    return 1
-
-
-def _node_expression(node, features: list[Column]) -> Column:
-    if node.getClass().getSimpleName() != "InternalNode":
-        return F.lit(float(node.prediction()))
-    split = node.split()
-    x = features[split.featureIndex()]
-    if split.getClass().getSimpleName() == "ContinuousSplit":
-        goes_left = x <= F.lit(float(split.threshold()))
-    else:
-        # Indicator columns carry one-hot metadata, so their splits are categorical.
-        goes_left = x.isin(*[F.lit(float(c)) for c in split.leftCategories()])
-    return F.when(goes_left, _node_expression(node.leftChild(), features)).otherwise(
-        _node_expression(node.rightChild(), features)
-    )
-
-
-def compiled_size(model) -> int:
-    return sum(_node_count(t.rootNode()) for t in model._java_obj.trees())
-
-
-def ensemble_expression(model, features: list[Column]) -> Column:
-    """The model's prediction as a column expression of the feature columns (in layout order)."""
-    total = None
-    for tree, weight in zip(model._java_obj.trees(), model.treeWeights):
-        term = _node_expression(tree.rootNode(), features) * F.lit(float(weight))
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
-
-
-def serving_feature_columns(layout: Layout, numeric: dict[str, Column], levels: dict[str, Column] | None = None) -> list[Column]:
-    """Feature columns in layout order: numerics by name; indicators from ``levels`` (a
-    column per categorical source) or 0 when a source is not given."""
-    cols = [numeric[name].cast("double") for name in layout.numerics]
-    for source in layout.sources():
-        for level in layout.levels[source]:
-            if levels and source in levels:
-                cols.append(F.when(levels[source] == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-            else:
-                cols.append(F.lit(0.0))
-    return cols

@@ -109,7 +109,7 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = seeded_items(spark, data_dir).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    return materialize(FC.recursive_forecast_expr(items, FC.moving_average_score), "forecasts")
+    return materialize(FC.recursive_forecast(items, FC.moving_average_scorer), "forecasts")
 
 
 def recursive_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +145,4 @@ def as_of_recursive_forecast_baseline(spark: SparkSession, data_dir: str) -> Dat
     seeded = as_of_items(items, hist).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    return FC.forecast_rows(materialize(FC.recursive_forecast_expr(seeded, FC.moving_average_score), "forecasts"))
+    return FC.forecast_rows(materialize(FC.recursive_forecast(seeded, FC.moving_average_scorer), "forecasts"))

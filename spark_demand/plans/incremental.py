@@ -79,7 +79,7 @@ def forecast_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Dat
     items = seeded_items(spark, data_dir).select(
         "request_id", "position", "product_name", "start_date", "days", "price", "state"
     )
-    forecasts = FC.forecast_rows(materialize(FC.recursive_forecast_expr(items, FC.moving_average_score), "forecasts"))
+    forecasts = FC.forecast_rows(materialize(FC.recursive_forecast(items, FC.moving_average_scorer), "forecasts"))
     for lo, hi in [*ranges, ranges[0]]:
         forecast_table.upsert_forecasts(forecasts.where(_in_range("request_id", lo, hi)), table)
     return forecast_table.read_forecasts(spark, table)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import hashlib
 import json
-import os
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from spark_demand.operators import model as M
 from spark_demand.plans.panel import PanelData, build_panel, clean_sales_table, panel_data
 from spark_demand.session import build_session, checkpoint_root, materialize, shared_root
 from spark_demand.sources.csv import read_clean_sales
-from spark_demand.sources.models import SavedModel, load_model, save_model
+from spark_demand.sources.models import SavedModel, is_saved, load_model, save_model
+from spark_demand.sources.tables import read_raw_sales
 
 # A small model and search budget for quick runs; the full search space stays the default
 # of :func:`spark_demand.operators.model.search`.
@@ -63,9 +64,9 @@ def validation_rows(feats: DataFrame) -> DataFrame:
 
 
 def encoded_training(feats: DataFrame, layout: M.Layout, folds: int = 3) -> DataFrame:
-    """Training rows with folds and the ``features`` vector, cached for repeated fits."""
-    enc = M.encode(M.assign_folds(train_rows(feats), folds), layout, "fitted")
-    return enc.select("producto", "fecha", "cantidad", "fold", "features").persist()
+    """Distinct training rows per fold with their weight and ``features`` vector, cached for repeated fits."""
+    rows = materialize(M.weighted_rows(M.assign_folds(train_rows(feats), folds), "fold"), "training-rows")
+    return M.encode(rows, layout, "fitted").select("cantidad", M.WEIGHT, "fold", "features").persist()
 
 
 def run_search(encoded: DataFrame, config: TrainingConfig) -> DataFrame:
@@ -106,8 +107,8 @@ def score_with_model(saved: SavedModel, rows: DataFrame, levels: str = "per_fram
 
 
 def holdout_scores(saved: SavedModel, feats: DataFrame, levels: str = "per_frame") -> DataFrame:
-    scored = score_with_model(saved, validation_rows(feats), levels)
-    return E.score_holdout(scored, F.col("score"))
+    scored = score_with_model(saved, validation_rows(feats), levels).select("producto", "fecha", "cantidad", "score")
+    return E.score_holdout(materialize(scored, "scores"), F.col("score"))
 
 
 def run_training_job(spark: SparkSession, clean_path: str, output_dir: str, config: TrainingConfig) -> TrainingResult:
@@ -162,12 +163,10 @@ def fit_demand_model(spark: SparkSession, data_dir: str, params: M.TreeParams =
     encoded, layout = _encoded(spark, data_dir)
     try:
         model = M.fit_model(encoded, params)
-        fit = model.transform(encoded).agg(
-            F.count(F.lit(1)).alias("train_rows"), M.r2_expr(F.col("cantidad"), F.col("score")).alias("train_r2")
-        ).first()
+        fit = M.weighted_r2(model.transform(encoded))
     finally:
         encoded.unpersist()
-    row = (params.n_estimators, params.max_depth, params.learning_rate, len(layout.names()), model.getNumTrees, fit["train_rows"], fit["train_r2"])
+    row = (params.n_estimators, params.max_depth, params.learning_rate, len(layout.names()), model.getNumTrees, *fit)
     schema = "n_estimators int, max_depth int, learning_rate double, features int, trees int, train_rows bigint, train_r2 double"
     return spark.createDataFrame([row], schema)
 
@@ -209,31 +208,28 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 100,
 QUICK_CONFIG = TrainingConfig(trials=2, space=QUICK_SPACE, parallelism=2)
 
 
-def _fingerprint(data_dir: str, config: TrainingConfig) -> str:
-    parts = [json.dumps(asdict(config), sort_keys=True, default=str)]
-    for name in ("ventas_raw",):
-        path = f"{data_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            parts.append(f"{os.path.abspath(path)}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(path)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def data_version(spark: SparkSession, data_dir: str) -> list[str]:
+    """Name, size and time of every file of the sales export, as Spark's readers see them."""
+    files = read_raw_sales(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return sorted("|".join(map(str, row)) for row in files.collect())
 
 
 def trained_model(spark: SparkSession, data_dir: str, config: TrainingConfig = QUICK_CONFIG) -> tuple[str, TrainingResult | None]:
-    """Path of a model trained on ``data_dir`` with ``config``, training it when not saved yet."""
-    path = f"{shared_root(spark)}/models/{_fingerprint(data_dir, config)}"
-    try:
-        load_model(spark, path)
+    """Path of a model trained on ``data_dir`` with ``config``, training it when not saved yet.
+
+    The path names the files and settings, so changed data never meet an old model.  The result of the
+    training is returned too if it took place.
+    """
+    made_from = json.dumps([asdict(config), data_version(spark, data_dir)], sort_keys=True, default=str)
+    path = f"{shared_root(spark)}/models/{hashlib.sha1(made_from.encode()).hexdigest()[:16]}"
+    if is_saved(spark, path):
         return path, None
-    except Exception:
-        return path, train(clean_sales_table(spark, data_dir), path, config)
+    return path, train(clean_sales_table(spark, data_dir), path, config)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job (quick search budget) and report the chosen model."""
-    path = f"{checkpoint_root(spark)}/models/run-{os.getpid()}-{id(spark) % 100000}"
+    path = f"{checkpoint_root(spark)}/models/run-{uuid.uuid4().hex[:12]}"
     result = train(clean_sales_table(spark, data_dir), path, QUICK_CONFIG)
     best = result.trials.where(F.col("best"))
     return best.select(
@@ -246,7 +242,7 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and reload the trained model with its layout; compare predictions before and after."""
     path, _ = trained_model(spark, data_dir)
     saved = load_model(spark, path)
-    copy = f"{path}-copy-{os.getpid()}"
+    copy = f"{path}-copy-{uuid.uuid4().hex[:12]}"
     save_model(saved.model, saved.layout_frame, copy)
     again = load_model(spark, copy)
     feats = _features(spark, data_dir)
@@ -269,8 +265,8 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows scored by the saved model, with rounded predictions and error classes."""
-    path, _ = trained_model(spark, data_dir)
-    return holdout_scores(load_model(spark, path), _features(spark, data_dir))
+    path, result = trained_model(spark, data_dir)
+    return holdout_scores(load_model(spark, path), result.features if result else _features(spark, data_dir))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

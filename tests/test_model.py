@@ -1,11 +1,15 @@
 import datetime as dt
 import random
+import uuid
 
 from pyspark.sql import functions as F
 
 from spark_demand.operators import features as FE
+from spark_demand.operators import forecast as FC
 from spark_demand.operators import model as M
-from spark_demand.sources.models import load_model, save_model
+from spark_demand.plans import training
+from spark_demand.plans.serving import model_scorer
+from spark_demand.sources.models import SavedModel, load_model, save_model
 
 WEEKDAYS = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
 SEASONS = ["verano", "otoño", "invierno", "primavera"]
@@ -84,3 +88,43 @@ def test_search_marks_best_trial(spark):
     assert len(best) == 1 and best[0]["cv_r2"] == max(r["cv_r2"] for r in trials)
     assert all(r["cv_r2"] is not None for r in trials)
     assert M.sample_trials(3, 5, space) == M.sample_trials(3, 5, space)
+
+
+def test_weighted_rows_give_the_same_model(spark):
+    rows = _rows(spark, n=60).withColumn("cantidad", F.round("cantidad"))
+    repeated = rows.withColumn("again", F.explode(F.sequence(F.lit(1), 1 + F.dayofweek("fecha")))).drop("again")
+    layout, params = M.Layout.from_frame(M.fit_layout(rows)), M.TreeParams(n_estimators=5, max_depth=3, learning_rate=0.3, seed=1)
+    weighted = M.weighted_rows(repeated)
+    assert weighted.count() < repeated.count() == weighted.agg(F.sum(M.WEIGHT)).first()[0]
+    encoded = M.encode(rows, layout)
+    scores = [[r["score"] for r in M.fit_model(M.encode(t, layout), params).transform(encoded).orderBy("fecha").collect()] for t in (repeated, weighted)]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(*scores))
+    n, r2 = M.weighted_r2(M.fit_model(M.encode(weighted, layout), params).transform(M.encode(weighted, layout)))
+    assert n == repeated.count() and 0 < r2 <= 1
+
+
+def test_recursive_forecast_with_a_model_equals_single_rows(spark):
+    rows = _rows(spark)
+    layout_df = M.fit_layout(rows)
+    saved = SavedModel(M.fit_model(M.encode(rows, M.Layout.from_frame(layout_df)), M.TreeParams(5, 3, 0.3, seed=1)), layout_df)
+    scorer, days, state = model_scorer(saved), 5, [3.0, 30.0, 6.0]
+    items = spark.createDataFrame([(1, 0, "A", dt.date(2024, 1, 1), days, 1.0, state), (1, 1, "A", dt.date(2024, 1, 1), 2, 1.0, state)], "request_id long, position int, product_name string, start_date date, days int, valor_unitario double, state array<double>")
+    got = FC.forecast_rows(FC.recursive_forecast(items, scorer, ["product_name", "valor_unitario"])).orderBy("position", "step").collect()
+    expected = []
+    for _ in range(days):
+        one = spark.createDataFrame([(1.0, state)], "valor_unitario double, state array<double>")
+        expected.append(scorer(one.withColumns(FC.tail_features(F.col("state")))).select(FC.finish_prediction(F.col("score"))).first()[0])
+        state = [*state[1:], expected[-1]]
+    assert [r["predicted_quantity"] for r in got] == expected + expected[:2]
+
+
+def test_changed_data_get_a_new_model(spark, tmp_path, monkeypatch):
+    trained = []
+    monkeypatch.setattr(training, "clean_sales_table", lambda spark, data_dir: None)
+    monkeypatch.setattr(training, "train", lambda clean, path, config: trained.append(path) or spark.createDataFrame([(1,)], "position int").write.parquet(f"{path}/layout"))
+    raw = spark.createDataFrame([(str(uuid.uuid4()),)], "line_id string")
+    raw.write.parquet(f"{tmp_path}/ventas_raw.parquet")
+    first = training.trained_model(spark, str(tmp_path))[0]
+    assert training.trained_model(spark, str(tmp_path))[0] == first and trained == [first]
+    raw.write.mode("append").parquet(f"{tmp_path}/ventas_raw.parquet")
+    assert training.trained_model(spark, str(tmp_path))[0] != first and len(trained) == 2

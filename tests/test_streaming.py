@@ -97,7 +97,7 @@ def test_forecast_upsert_is_idempotent(spark, tmp_path):
         [(r, 0, "A", dt.date(2025, 1, 1), 3, 1.0, [1.0, 2.0]) for r in (1, 2, 3)],
         "request_id bigint, position int, product_name string, start_date date, days int, price double, state array<double>",
     )
-    rows = FC.forecast_rows(FC.recursive_forecast_expr(items, FC.moving_average_score))
+    rows = FC.forecast_rows(FC.recursive_forecast(items, FC.moving_average_scorer))
     table = str(tmp_path / "forecasts")
     forecast_table.upsert_forecasts(rows.where("request_id <= 2"), table)
     forecast_table.upsert_forecasts(rows.where("request_id >= 2"), table)
