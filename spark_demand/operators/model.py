@@ -7,7 +7,7 @@ so scoring never depends on which levels happen to be present in the scored fram
 
 Encoding maps each categorical to its position within its source; the dropped baseline and
 unseen levels map to one extra last index, which ``OneHotEncoder(dropLast=True)`` removes.
-The indicator vectors are sparse, so thousands of products cost nothing per row.
+The indicator vectors are sparse and levels are looked up by a join, so a large catalogue costs little per row.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_demand.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from spark_demand.session import materialize
 
 LAYOUT_SCHEMA = "position int, feature string, source string, level string"
 LABEL = "cantidad"
@@ -54,42 +55,54 @@ SEARCH_SPACE = {
 
 
 def fit_layout(train: DataFrame, cat_cols: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Ordered feature columns from the training rows (levels reach the driver: bounded by
-    the catalogue and the calendar)."""
-    row = train.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cat_cols]).first()
-    rows = [(i + 1, f, f, None) for i, f in enumerate(NUMERIC_FEATURES)]
+    """Ordered feature columns from the training rows.
+
+    The levels stay in Spark: only their number per source reaches the driver, so a catalogue of any size fits.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(c).alias("source"), F.col(c).alias("level")) for i, c in enumerate(cat_cols)]))
+    levels = train.select(pairs.alias("_l")).select("_l.*").where(F.col("level").isNotNull()).distinct()
+    numbered = levels.withColumn("place", F.row_number().over(Window.partitionBy("rank", "source").orderBy("level")) - 1)
+    kept = materialize(numbered.where("place > 0"), "levels")  # the first level is the baseline
+    counts = {r["source"]: r["count"] for r in kept.groupBy("source").count().collect()}
+    before, offsets = len(NUMERIC_FEATURES), {}
     for c in cat_cols:
-        levels = sorted(row[c] or [])
-        for level in levels[1:]:
-            rows.append((len(rows) + 1, f"{c}_{level}", c, level))
-    return train.sparkSession.createDataFrame(rows, LAYOUT_SCHEMA)
+        offsets[c] = before
+        before += counts.get(c, 0)
+    offset = F.create_map(*[F.lit(x) for c in offsets.items() for x in c])
+    position = (F.col("place") + F.element_at(offset, F.col("source"))).cast("int").alias("position")
+    rows = kept.select(position, F.concat_ws("_", "source", "level").alias("feature"), "source", "level")
+    return train.sparkSession.createDataFrame([(i + 1, f, f, None) for i, f in enumerate(NUMERIC_FEATURES)], LAYOUT_SCHEMA).unionByName(rows)
 
 
 @dataclass
 class Layout:
-    """The layout as plain Python: numerics and, per source, its indicator levels in order."""
+    """The layout as a table, with the names of the numerics and the number of levels per source."""
 
     numerics: list[str]
-    levels: dict[str, list[str]]
+    sizes: dict[str, int]
+    table: DataFrame
 
     @classmethod
     def from_frame(cls, layout: DataFrame) -> Layout:
-        rows = sorted(layout.collect(), key=lambda r: r["position"])
-        numerics = [r["feature"] for r in rows if r["level"] is None]
-        levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-        for r in rows:
-            if r["level"] is not None:
-                levels.setdefault(r["source"], []).append(r["level"])
-        return cls(numerics, levels)
+        numerics = [r["feature"] for r in layout.where(F.col("level").isNull()).orderBy("position").collect()]
+        found = layout.where(F.col("level").isNotNull()).groupBy("source").agg(F.count("*").alias("n"), F.min("position").alias("at")).orderBy("at").collect()
+        return cls(numerics, {r["source"]: r["n"] for r in found}, layout)
 
     def sources(self) -> list[str]:
-        return [c for c, lv in self.levels.items() if lv]
+        return list(self.sizes)
+
+    def width(self) -> int:
+        return len(self.numerics) + sum(self.sizes.values())
+
+    def levels(self, source: str) -> DataFrame:
+        """Levels of a source and their indices from 0."""
+        rows = self.table.where((F.col("source") == source) & F.col("level").isNotNull())
+        first = len(self.numerics) + sum(n for c, n in list(self.sizes.items())[: self.sources().index(source)]) + 1
+        return rows.select("level", (F.col("position") - first).cast("double").alias("index"))
 
     def names(self) -> list[str]:
-        out = list(self.numerics)
-        for c in self.sources():
-            out += [f"{c}_{lv}" for lv in self.levels[c]]
-        return out
+        """All feature names in order; for inspection, as a catalogue may be long."""
+        return [r["feature"] for r in self.table.orderBy("position").collect()]
 
 
 def index_column(source: str) -> str:
@@ -97,54 +110,78 @@ def index_column(source: str) -> str:
 
 
 def add_indices(df: DataFrame, layout: Layout, levels: str = "fitted", sources: list[str] | None = None) -> DataFrame:
-    """Add one index column per categorical source, or per one of ``sources``.
+    """Add one index column per categorical source, or per one of ``sources``, by joining its levels.
 
     ``levels``: ``'fitted'`` uses the layout (unseen and baseline levels -> last index);
     ``'per_frame'`` also treats the frame's own first level as baseline, as a drop-first
     encoding of that frame alone would; ``'none'`` zeroes every indicator.
     """
     sources = [c for c in layout.sources() if sources is None or c in sources]
-    own_first = {}
-    if levels == "per_frame" and sources:
-        row = df.agg(*[F.min(c).alias(c) for c in sources]).first()
-        own_first = {c: row[c] for c in sources}
-    new = {}
+    if levels == "none":
+        return df.withColumns({index_column(c): F.lit(float(layout.sizes[c])) for c in sources}) if sources else df
+    own_first = df.agg(*[F.min(c).alias(c) for c in sources]).first() if levels == "per_frame" and sources else {}
     for c in sources:
-        lv = layout.levels[c]
-        k = len(lv)
-        if levels == "none":
-            new[index_column(c)] = F.lit(float(k))
-            continue
-        mapping = F.create_map(*[x for i, level in enumerate(lv) for x in (F.lit(level), F.lit(float(i)))])
-        idx = F.coalesce(F.element_at(mapping, F.col(c)), F.lit(float(k)))
-        if levels == "per_frame" and own_first.get(c) is not None:
-            idx = F.when(F.col(c) == F.lit(own_first[c]), F.lit(float(k))).otherwise(idx)
-        new[index_column(c)] = F.when(F.col(c).isNull(), F.lit(float(k))).otherwise(idx)
-    return df.withColumns(new) if new else df
+        places = layout.levels(c).withColumnsRenamed({"level": f"_level_{c}", "index": f"_place_{c}"})
+        index = F.coalesce(F.col(f"_place_{c}"), F.lit(float(layout.sizes[c])))
+        if own_first and own_first[c] is not None:
+            index = F.when(F.col(c) == F.lit(own_first[c]), F.lit(float(layout.sizes[c]))).otherwise(index)
+        df = df.join(places, F.col(c) == F.col(f"_level_{c}"), "left").withColumn(index_column(c), index).drop(f"_level_{c}", f"_place_{c}")
+    return df
+
+
+def indicator_column(source: str) -> str:
+    return f"_ind_{source}"
+
+
+def indicators(spark, layout: Layout) -> OneHotEncoderModel | None:
+    """Turns the index columns of the layout's sources into sparse indicator vectors."""
+    sources = layout.sources()
+    if not sources:
+        return None
+    # Fitted on the index range 0..k so each source has exactly k indicator columns.
+    ranges = spark.range(max(layout.sizes.values()) + 1).select(*[F.least(F.col("id"), F.lit(layout.sizes[c])).cast("double").alias(index_column(c)) for c in sources])
+    return OneHotEncoder(inputCols=[index_column(c) for c in sources], outputCols=[indicator_column(c) for c in sources], dropLast=True).fit(ranges)
 
 
 def feature_pipeline(spark, layout: Layout) -> PipelineModel:
     """Indices -> sparse indicators -> one ``features`` vector in layout order."""
-    sources = layout.sources()
-    stages = []
-    if sources:
-        # Fitted on the index range 0..k so each source has exactly k indicator columns.
-        widest = max(len(layout.levels[c]) for c in sources)
-        ranges = spark.range(widest + 1).select(
-            *[F.least(F.col("id"), F.lit(len(layout.levels[c]))).cast("double").alias(index_column(c)) for c in sources]
-        )
-        encoder = OneHotEncoder(
-            inputCols=[index_column(c) for c in sources],
-            outputCols=[f"_ind_{c}" for c in sources],
-            dropLast=True,
-        ).fit(ranges)
-        stages.append(encoder)
-    stages.append(
-        VectorAssembler(
-            inputCols=list(layout.numerics) + [f"_ind_{c}" for c in sources], outputCol="features", handleInvalid="keep"
-        )
-    )
-    return PipelineModel(stages)
+    encoder = indicators(spark, layout)
+    columns = [*layout.numerics, *map(indicator_column, layout.sources())]
+    return PipelineModel([*([encoder] if encoder else []), VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")])
+
+
+class StepScorer:
+    """Scores rows whose features change from step to step, for forecasts that call it very often.
+
+    Indicators that stay the same are encoded once by :meth:`prepare`.  ``dated`` gives the level of those that
+    follow the calendar; as they have few levels, each is a plain column.  With ``levels='none'`` all are 0.
+    """
+
+    def __init__(self, spark, model, layout: Layout, levels: str = "fitted", dated: dict[str, Column] | None = None):
+        self.model, self.layout, self.levels = model, layout, levels
+        self.encoder = indicators(spark, layout)
+        self.dated, columns = {}, list(layout.numerics)
+        for source in layout.sources():
+            if source in (dated or {}):
+                names = {f"_is_{source}_{i}": (dated[source] == F.lit(level)).cast("double") for i, level in enumerate(r["level"] for r in layout.levels(source).orderBy("index").collect())}
+                self.dated |= names
+                columns += names
+            else:
+                columns.append(indicator_column(source))
+        self.fixed = [c for c in layout.sources() if c not in (dated or {})]
+        self.assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the indicators that no step changes; their sources are columns of ``rows`` unless all are 0."""
+        if not self.fixed:
+            return rows
+        indexed = add_indices(rows, self.layout, self.levels, self.fixed)
+        others = {index_column(c): F.lit(0.0) for c in self.layout.sources() if c not in self.fixed}
+        encoded = self.encoder.transform(indexed.withColumns(others) if others else indexed)
+        return encoded.select(*rows.columns, *map(indicator_column, self.fixed))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(self.assembler.transform(rows.withColumns(self.dated) if self.dated else rows))
 
 
 def encode(df: DataFrame, layout: Layout, levels: str = "fitted") -> DataFrame:

@@ -166,7 +166,7 @@ def fit_demand_model(spark: SparkSession, data_dir: str, params: M.TreeParams =
         fit = M.weighted_r2(model.transform(encoded))
     finally:
         encoded.unpersist()
-    row = (params.n_estimators, params.max_depth, params.learning_rate, len(layout.names()), model.getNumTrees, *fit)
+    row = (params.n_estimators, params.max_depth, params.learning_rate, layout.width(), model.getNumTrees, *fit)
     schema = "n_estimators int, max_depth int, learning_rate double, features int, trees int, train_rows bigint, train_r2 double"
     return spark.createDataFrame([row], schema)
 
@@ -256,7 +256,7 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return same.select(
         F.lit(copy).alias("path"),
         F.lit(again.model.getNumTrees).alias("trees"),
-        F.lit(len(again.layout.names())).alias("features"),
+        F.lit(again.layout.width()).alias("features"),
         F.lit(layout_same).alias("layout_equal"),
         F.col("rows").cast("long"),
         F.col("different").cast("long"),

@@ -32,7 +32,7 @@ def _rows(spark, n=400, seed=3):
 
 
 def test_layout_drops_first_levels(spark):
-    layout = M.fit_layout(_rows(spark)).collect()
+    layout = M.fit_layout(_rows(spark)).orderBy("position").collect()
     features = [r["feature"] for r in layout]
     assert features[:7] == FE.NUMERIC_FEATURES
     assert "dia_semana_Domingo" not in features and "dia_semana_Lunes" in features
@@ -113,7 +113,7 @@ def test_recursive_forecast_with_a_model_equals_single_rows(spark):
     expected = []
     for _ in range(days):
         one = spark.createDataFrame([(1.0, state)], "valor_unitario double, state array<double>")
-        expected.append(scorer(one.withColumns(FC.tail_features(F.col("state")))).select(FC.finish_prediction(F.col("score"))).first()[0])
+        expected.append(scorer(scorer.prepare(one).withColumns(FC.tail_features(F.col("state")))).select(FC.finish_prediction(F.col("score"))).first()[0])
         state = [*state[1:], expected[-1]]
     assert [r["predicted_quantity"] for r in got] == expected + expected[:2]
 
@@ -128,3 +128,15 @@ def test_changed_data_get_a_new_model(spark, tmp_path, monkeypatch):
     assert training.trained_model(spark, str(tmp_path))[0] == first and trained == [first]
     raw.write.mode("append").parquet(f"{tmp_path}/ventas_raw.parquet")
     assert training.trained_model(spark, str(tmp_path))[0] != first and len(trained) == 2
+
+
+def test_large_catalogues(spark):
+    """Indices come from a join; no list of products reaches the driver or the plan."""
+    zeros = {c: F.lit(0.0) for c in FE.NUMERIC_FEATURES}
+    rows = spark.range(100_000).select(F.format_string("P%06d", "id").alias("producto"), F.lit("Lunes").alias("dia_semana"), F.lit("verano").alias("estacion")).withColumns(zeros)
+    layout = M.Layout.from_frame(M.fit_layout(rows))
+    assert layout.width() == 7 + 99_999 and layout.sources() == ["producto"]
+    encoded = M.encode(rows, layout)
+    assert len(encoded._jdf.queryExecution().logical().toString()) < 100_000
+    some = encoded.where(F.col("producto").isin("P000000", "P000001", "P099999")).orderBy("producto").collect()
+    assert [list(r["features"].indices) for r in some] == [[], [7], [100_005]]
