@@ -122,6 +122,12 @@ def history_preview(history: DataFrame, n: int = 20) -> DataFrame:
     return first.select(rank.alias("rank"), *HISTORY_COLUMNS)
 
 
+def last_lines(history: DataFrame, n: int = 3) -> DataFrame:
+    """The last ``n`` lines of every product with a name."""
+    w = Window.partitionBy("product_name").orderBy(*_line_order(desc=True))
+    return named_history(history).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
 def last_quantities(history: DataFrame, n: int = 3) -> DataFrame:
     """Per product, the quantities of its last ``n`` lines, oldest first, nulls kept.
 
@@ -129,7 +135,7 @@ def last_quantities(history: DataFrame, n: int = 3) -> DataFrame:
     applied before the shuffle, so each task forwards at most ``n`` lines per product.
     """
     w = Window.partitionBy("product_name").orderBy(*_line_order(desc=True))
-    top = named_history(history).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    top = last_lines(history, n).withColumn("_r", F.row_number().over(w))
     grouped = top.groupBy("product_name").agg(
         F.sort_array(F.collect_list(F.struct(F.col("_r"), F.col("quantity"))), asc=False).alias("_s")
     )

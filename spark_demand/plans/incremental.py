@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_demand.operators import cleaning as C
 from spark_demand.operators import forecast as FC
+from spark_demand.operators import sketches
 from spark_demand.plans.forecasting import seeded_items
-from spark_demand.session import materialize, scratch_path
-from spark_demand.sources.tables import read_order_tables, read_requests
-from spark_demand.streaming import forecast_table, order_demand, request_intake, sales_validation
+from spark_demand.session import materialize, scratch_path, spread_small_input
+from spark_demand.sources.tables import read_order_tables, read_raw_sales, read_requests
+from spark_demand.streaming import forecast_state, forecast_table, order_demand, request_intake, sales_validation
 
 
 def raw_sales_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +59,31 @@ def order_daily_demand_merge(spark: SparkSession, data_dir: str, batches: int =
     table = scratch_path(spark, "daily-merge")
     ranges = id_batches(details, "id", batches)
     for i, (lo, hi) in enumerate(ranges):
-        order_demand.merge_batch(spark, table, f"ids-{i}", details.where(_in_range("id", lo, hi)), orders, products)
+        order_demand.merge_batch(table, f"ids-{i}", details.where(_in_range("id", lo, hi)), orders, products)
     lo, hi = ranges[0]
-    order_demand.merge_batch(spark, table, "ids-0", details.where(_in_range("id", lo, hi)), orders, products)
-    return order_demand.current_table(spark, table)
+    order_demand.merge_batch(table, "ids-0", details.where(_in_range("id", lo, hi)), orders, products)
+    return order_demand.merged_table(spark, table)
+
+
+def forecast_state_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Each product's last three quantities, kept by a stream that gets the order lines in several parts."""
+    out = scratch_path(spark, "state-stream")
+    lines = spread_small_input(read_order_tables(spark, data_dir)[0])
+    for part in range(batches):
+        arrived = lines.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == part)
+        arrived.write.mode("append").parquet(f"{out}/lines/order_details.parquet")
+        forecast_state.run_forecast_state(spark, f"{out}/lines", data_dir, f"{out}/state", f"{out}/_checkpoint")
+    return forecast_state.current_state(spark, f"{out}/state")
+
+
+def quantity_fences_by_month(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Outlier fences as the export grows, from sketches that batches of lines add to a table."""
+    tagged = C.tag_row_stages(C.type_raw_sales(spread_small_input(read_raw_sales(spark, data_dir))))
+    lines = materialize(tagged.where(F.col("stage").isNull()).select("line_id", "fecha", "cantidad_pack"), "complete-lines")
+    table = scratch_path(spark, "quantity-sketches")
+    for part in [*range(batches), 0]:
+        sketches.add_batch(lines.where(F.pmod(F.xxhash64("line_id"), F.lit(batches)) == part), table, f"part-{part}")
+    return sketches.fences_by_month(sketches.read_sketches(spark, table))
 
 
 def request_stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:

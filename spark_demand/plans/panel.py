@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_demand.operators import cleaning as C
 from spark_demand.operators import features as FE
+from spark_demand.operators import gaps as G
 from spark_demand.operators import panel as P
 from spark_demand.plans.cleaning import stage_sales
 from spark_demand.session import materialize
@@ -85,6 +86,12 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_data(spark, data_dir).panel
 
 
+def days_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of days without sales of every panel product."""
+    data = panel_data(spark, data_dir)
+    return G.days_without_sales(data.daily, P.frequent_products(data.summary, MORE_THAN), data.start, data.end)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or validation tag per panel row by one global 30-day holdout."""
     return panel_data(spark, data_dir).split_panel().select("producto", "fecha", "split")

@@ -6,15 +6,12 @@ double counting, and lines added late to old orders simply update old days: noth
 for lateness.  Each trigger rewrites the daily table (one row per product and day, bounded by
 the catalogue and the calendar).
 
-:func:`merge_batch` is the batch alternative: per-batch totals merged into the table by key,
-with a ledger of merged batches so a replay adds nothing.
+:func:`merge_batch` is the batch alternative: each batch of lines keeps its own small table of totals,
+which are added up on reading.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,59 +49,16 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(path)
 
 
-# Batch merge with a ledger.
-
-
-def _ledger(spark: SparkSession, table: str) -> list[dict]:
-    try:
-        rows = (
-            spark.read.schema("version long, batch string, path string")
-            .option("recursiveFileLookup", True)
-            .json(f"{table}/_ledger")
-            .collect()
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
-
-
-def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest merged version of the daily table (empty before the first merge)."""
-    entries = _ledger(spark, table.rstrip("/"))
-    if not entries:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return spark.read.schema(DAILY_SCHEMA).parquet(entries[-1]["path"])
+def merge_batch(table: str, batch: str, lines: DataFrame, orders: DataFrame, products: DataFrame) -> None:
+    """Store the daily totals of one batch of order lines as a partition of ``table``.
 
+    A batch of the same name is replaced, so a replay adds nothing and a corrected batch takes effect.
+    """
+    totals = daily_totals(order_history(lines, orders, products)).withColumn("batch", F.lit(batch))
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table)
 
-def merge_batch(spark: SparkSession, table: str, batch_name: str, lines: DataFrame, orders: DataFrame, products: DataFrame) -> bool:
-    """Merge one batch of order lines into the daily table; returns False for a replay.
 
-    Existing keys add the batch's quantity and line count, new keys are inserted.  The merged
-    version is written to a new folder first and only then recorded in the ledger, so a stop
-    between the two just rewrites that folder on the next attempt.
-    """
-    table = table.rstrip("/")
-    entries = _ledger(spark, table)
-    if any(e["batch"] == batch_name for e in entries):
-        return False
-    totals = daily_totals(order_history(lines, orders, products)).select(
-        "product_name", "fecha", F.col("cantidad").alias("_bq"), F.col("lineas").alias("_bl")
-    )
-    merged = current_table(spark, table).join(totals, ["product_name", "fecha"], "full_outer")
-    both_null = F.col("cantidad").isNull() & F.col("_bq").isNull()
-    result = merged.select(
-        "product_name",
-        "fecha",
-        F.when(~both_null, F.coalesce(F.col("cantidad"), F.lit(0.0)) + F.coalesce(F.col("_bq"), F.lit(0.0))).alias("cantidad"),
-        (F.coalesce(F.col("lineas"), F.lit(0)) + F.coalesce(F.col("_bl"), F.lit(0))).cast("long").alias("lineas"),
-    )
-    version = (entries[-1]["version"] + 1) if entries else 1
-    path = f"{table}/v{version:08d}"
-    result.write.mode("overwrite").parquet(path)
-    entry = json.dumps({"version": version, "batch": batch_name, "path": path})
-    spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table}/_ledger/{version:08d}"
-    )
-    return True
+def merged_table(spark: SparkSession, table: str) -> DataFrame:
+    """The daily table: totals of all batches added up; a day without any quantity keeps its null."""
+    batches = spark.read.schema(f"{DAILY_SCHEMA}, batch string").parquet(table)
+    return batches.groupBy("product_name", "fecha").agg(F.sum("cantidad").alias("cantidad"), F.sum("lineas").alias("lineas"))

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spark_demand.operators import forecast as FC
-from spark_demand.streaming import forecast_table, order_demand, request_intake, sales_validation
+from spark_demand.streaming import forecast_state, forecast_table, order_demand, request_intake, sales_validation
 
 RAW_COLUMNS = ["line_id", "producto", "cant", "unidad", "valor_unitario", "entrega_emision_gre", "serie_gre", "observacion"]
 
@@ -62,15 +62,38 @@ def test_order_demand_stream_updates_old_days(spark, tmp_path):
 
 def test_merge_replay_adds_nothing(spark, tmp_path):
     day = dt.datetime(2024, 1, 1, 9)
-    orders = spark.createDataFrame([(1, day)], "id bigint, order_date timestamp_ntz")
+    orders = spark.createDataFrame([(1, day), (2, day + dt.timedelta(days=1))], "id bigint, order_date timestamp_ntz")
     products = spark.createDataFrame([(10, "A")], "id bigint, product_name string")
-    lines = spark.createDataFrame([(i, 1, 10, 1.0) for i in range(1, 7)], "id bigint, order_id bigint, product_id bigint, quantity double")
+    lines = spark.createDataFrame([(i, 1, 10, 1.0) for i in range(1, 7)] + [(7, 2, 10, None)], "id bigint, order_id bigint, product_id bigint, quantity double")
     table = str(tmp_path / "merge")
-    assert order_demand.merge_batch(spark, table, "b1", lines.where("id <= 3"), orders, products)
-    assert order_demand.merge_batch(spark, table, "b2", lines.where("id > 3"), orders, products)
-    assert not order_demand.merge_batch(spark, table, "b1", lines.where("id <= 3"), orders, products)
-    row = order_demand.current_table(spark, table).first()
-    assert (row["cantidad"], row["lineas"]) == (6.0, 6)
+    for batch, part in (("b1", "id <= 3"), ("b2", "id > 3"), ("b1", "id <= 3")):
+        order_demand.merge_batch(table, batch, lines.where(part), orders, products)
+    rows = lambda: {(r["fecha"].day, r["cantidad"], r["lineas"]) for r in order_demand.merged_table(spark, table).collect()}
+    assert rows() == {(1, 6.0, 6), (2, None, 1)}
+    # A corrected batch takes the place of the first one.
+    order_demand.merge_batch(table, "b1", lines.where("id <= 2"), orders, products)
+    assert rows() == {(1, 5.0, 5), (2, None, 1)}
+
+
+def test_forecast_state_follows_late_lines(spark, tmp_path):
+    lines, tables, state, cp = (str(tmp_path / n) for n in ("lines", "tables", "state", "cp"))
+    may = lambda d: dt.datetime(2024, 5, d, 9)
+    orders = spark.createDataFrame([(1, may(1)), (2, may(2)), (3, may(3)), (4, may(4)), (5, None)], "id bigint, order_date timestamp_ntz")
+    orders.write.parquet(f"{tables}/customer_orders.parquet")
+    spark.createDataFrame([(10, "A"), (11, None), (12, "B")], "id bigint, product_name string").write.parquet(f"{tables}/products.parquet")
+
+    def arrive(rows):
+        schema = "id bigint, order_id bigint, product_id bigint, quantity double"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{lines}/order_details.parquet")
+        forecast_state.run_forecast_state(spark, lines, tables, state, cp)
+        return {r["product_name"]: r["ultimos"] for r in forecast_state.current_state(spark, state).collect()}
+
+    assert arrive([(1, 1, 10, 2.0), (2, 3, 10, 6.0), (3, 4, 10, 0.0), (4, 1, 11, 9.0)]) == {"A": [2.0, 6.0, 0.0]}
+    assert arrive([(5, 2, 10, 4.0), (6, 1, 12, None)]) == {"A": [4.0, 6.0, 0.0], "B": [None]}
+    assert arrive([(7, 1, 10, 7.0), (8, 5, 12, 1.0)]) == {"A": [4.0, 6.0, 0.0], "B": [None, 1.0]}
+    # Stopped and started again without new lines.
+    forecast_state.run_forecast_state(spark, lines, tables, state, cp)
+    assert forecast_state.current_state(spark, state).where("product_name = 'A'").first()["ultimos"] == [4.0, 6.0, 0.0]
 
 
 def test_request_intake_processes_each_id_once(spark, tmp_path):
