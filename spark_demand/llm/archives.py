@@ -111,11 +111,15 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def mark_revisits(df: DataFrame, id_column: str, url: str, html: str) -> DataFrame:
-    """Pages with their digest and, for revisits, the page they repeat."""
+    """Pages with their digest and, for revisits, the page they repeat.
+
+    Only digests are stored in between; ``df`` is read again for the payloads, so it must be a table
+    that gives its rows in the same order each time.
+    """
     payload = F.encode(whole(F.col(html)), "UTF-8")
     pages = df.select(F.col(id_column).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"), payload.alias("payload"))
-    pages = materialize(pages.withColumns({"digest": F.sha1("payload"), "row": F.monotonically_increasing_id()}), "pages")
-    long = pages.filter(F.length("payload") >= REVISIT_BYTES)
+    pages = pages.withColumns({"digest": F.sha1("payload"), "row": F.monotonically_increasing_id()})
+    long = materialize(pages.filter(F.length("payload") >= REVISIT_BYTES).select("digest", "page_id", "row"), "digests")
     best = long.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("response"), F.count("*").alias("n")).filter("n > 1")
     # Pages of one content may be a large part of all, so several tasks share them.
     best = best.select("digest", F.col("response.page_id").alias("response_id"), F.col("response.row").alias("response_row"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
