@@ -30,6 +30,8 @@ LAYOUT_SCHEMA = "position int, feature string, source string, level string"
 LABEL = "cantidad"
 #: How many equal rows a training row stands for.
 WEIGHT = "filas"
+#: Distinct training rows that one task of a fit works on.
+ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -208,6 +210,17 @@ def weighted_rows(rows: DataFrame, *keep: str, label: str = LABEL) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
 
 
+def training_table(rows: DataFrame, *keep: str) -> DataFrame:
+    """The weighted rows, written once and dealt out in order, ``ROWS_PER_TASK`` to a partition.
+
+    Sums of residuals depend on the order of rows in their last digits, which can decide between two equally good
+    splits.  In a fixed order, the same rows give the same model as long as one partition holds them.
+    """
+    table = materialize(weighted_rows(rows, *keep), "training-rows")
+    parts = max(1, math.ceil(table.count() / ROWS_PER_TASK))
+    return table.repartitionByRange(parts, *table.columns).sortWithinPartitions(*table.columns)
+
+
 def regressor(params: TreeParams, features: str = "features", label: str = LABEL) -> GBTRegressor:
     """Squared-error gradient-boosted trees; column sampling is per split in Spark ML."""
     return GBTRegressor(

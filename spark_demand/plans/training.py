@@ -65,7 +65,7 @@ def validation_rows(feats: DataFrame) -> DataFrame:
 
 def encoded_training(feats: DataFrame, layout: M.Layout, folds: int = 3) -> DataFrame:
     """Distinct training rows per fold with their weight and ``features`` vector, cached for repeated fits."""
-    rows = materialize(M.weighted_rows(M.assign_folds(train_rows(feats), folds), "fold"), "training-rows")
+    rows = M.training_table(M.assign_folds(train_rows(feats), folds), "fold")
     return M.encode(rows, layout, "fitted").select("cantidad", M.WEIGHT, "fold", "features").persist()
 
 
