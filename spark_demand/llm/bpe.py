@@ -1,11 +1,19 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-A text is cut by the tokenizer's split pattern, and each piece is encoded on its own.  Encodings
-form a monoid: two neighbours join by re-encoding a window around their border, doubled until
-the tokens outside it are certain to stay.  They are certain when each token at the window's
-edge and its neighbour outside are the encoding of their joint bytes, because a token sequence
-is an encoding exactly if every adjacent pair in it is one.  A long piece is therefore encoded
-half by half, and never needs time in the square of its length.  Decoding joins token bytes.
+Encodings form a monoid: two neighbours join by re-encoding a window around their border, widened
+until everything outside is certain to stay.  A text is encoded half by half and joined up a tree,
+on two levels.
+
+Texts consist of pieces, matches of the tokenizer's split pattern, which are encoded separately.
+Where two halves meet, the pieces around the border are cut anew.  The pattern never looks behind and
+at most ``AHEAD`` characters ahead of a piece, so earlier pieces stay; later ones stay from the
+first place on where a new and an old piece begin together.
+
+A piece that spans the border joins the encodings of its two parts.  The tokens outside a window
+are certain when each token at its edge and its neighbour outside are the encoding of their joint
+bytes, because a token sequence is an encoding exactly if every adjacent pair in it is one.  So even
+a text without spaces never needs time in the square of its length.  Decoding joins bytes up the
+same kind of tree.
 
 A missing text counts as empty; repeated rows each keep their own result.
 """
@@ -18,7 +26,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import pandas as pd
 import regex
@@ -28,6 +36,10 @@ from pyspark.sql import functions as F
 from spark_demand.llm.text import read_table, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters that the split pattern may read beyond a piece.
+AHEAD = 3
+#: Characters of a text, or tokens to decode, that are taken directly; longer ones are halved.
+SHORT = 512
 #: Bytes of a piece that are merged directly; longer ones are halved.
 LEAF = 1024
 #: Encodings of distinct pieces that a Python worker remembers before it starts afresh.
@@ -49,10 +61,42 @@ class Encoder(dict):
         return found
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.pieces(text))))
+        return list(chain.from_iterable(self.halved(text)[1]))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        if len(ids) <= SHORT:
+            return b"".join(map(self.token_bytes.__getitem__, ids))
+        half = len(ids) // 2
+        return self.decode(ids[:half]) + self.decode(ids[half:])
+
+    def halved(self, text: str) -> tuple[list[str], list[tuple[int, ...]]]:
+        """The pieces of a text and the encoding of each."""
+        if len(text) <= SHORT:
+            pieces = self.pieces(text)
+            return pieces, list(map(self.__getitem__, pieces))
+        half = len(text) // 2
+        return self.neighbours(*self.halved(text[:half]), *self.halved(text[half:]))
+
+    def neighbours(self, left: list[str], left_ids: list, right: list[str], right_ids: list) -> tuple[list[str], list[tuple[int, ...]]]:
+        """Pieces and encodings of the joint text of two neighbours."""
+        fixed, width = max(0, len(left) - AHEAD), 2 * AHEAD
+        tail = left[fixed:]
+        while True:
+            window = self.pieces("".join(tail + right[:width]))
+            if width >= len(right):
+                new, old = len(window), len(right)
+                break
+            begins = {at: i for i, at in enumerate(accumulate(map(len, right[:width]), initial=sum(map(len, tail))))}
+            ends = enumerate(accumulate(map(len, window[:-AHEAD])), 1)
+            new, old = next(((i, begins[at]) for i, at in ends if at in begins), (0, 0))
+            if new:
+                break
+            width *= 2
+        known = dict(zip(tail + right[:old], left_ids[fixed:] + right_ids[:old]))
+        if len(left[-1]) + len(right[0]) > SHORT:
+            known[left[-1] + right[0]] = tuple(self.joined(list(left_ids[-1]), list(right_ids[0])))
+        ids = [known.get(piece) or self[piece] for piece in window[:new]]
+        return left[:fixed] + window[:new] + right[old:], left_ids[:fixed] + ids + right_ids[old:]
 
     def encode_bytes(self, data: bytes) -> list[int]:
         if data in self.ranks:
