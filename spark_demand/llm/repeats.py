@@ -38,11 +38,12 @@ from spark_demand.session import materialize
 
 LENGTH = 100
 #: A perfect difference cover: every number below the period is a difference of two elements.
-PERIOD, COVER = 73, (1, 2, 4, 8, 16, 32, 37, 55, 64)
+#: A short period compares samples over most of ``length``, so that common phrases do not tie.
+PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 #: Bytes of text in a block, and in all for each bucket of keys.
 BLOCK, BUCKET = 2 << 20, 8 << 20
 #: Positions hashed in one go, and mean length of a section.
-PIECE, SECTION = 1 << 17, 256
+PIECE, SECTION = 1 << 17, 64
 
 
 def packed(ascending: np.ndarray) -> bytes:
