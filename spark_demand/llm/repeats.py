@@ -136,8 +136,9 @@ class Block:
     def sample(self) -> Keys:
         short = self.length - PERIOD + 1
         hashes = rolling_hash(self.bytes, short, 1)
-        positions = np.arange(len(hashes))
-        positions = positions[np.isin(positions % PERIOD, COVER) & (positions + short <= self.end_of[: len(hashes)])]
+        positions = (np.arange(0, len(hashes), PERIOD)[:, None] + np.array(COVER)).ravel()
+        positions = positions[positions < len(hashes)]
+        positions = positions[positions + short <= self.end_of[positions]]
         return Keys(positions, hashes[positions])
 
     def suffixes(self, answers: list[dict] | None, known: np.ndarray, count: int) -> Keys:
