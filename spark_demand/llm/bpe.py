@@ -39,7 +39,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters that the split pattern may read beyond a piece.
 AHEAD = 3
 #: Characters of a text, or tokens to decode, that are taken directly; longer ones are halved.
-SHORT = 512
+SHORT = 1024
 #: Bytes of a piece that are merged directly; longer ones are halved.
 LEAF = 1024
 #: Encodings of distinct pieces that a Python worker remembers before it starts afresh.
@@ -82,7 +82,8 @@ class Encoder(dict):
         fixed, width = max(0, len(left) - AHEAD), 2 * AHEAD
         tail = left[fixed:]
         while True:
-            window = self.pieces("".join(tail + right[:width]))
+            joint = "".join(tail + right[:width])
+            window = self.pieces(joint)
             if width >= len(right):
                 new, old = len(window), len(right)
                 break
@@ -92,10 +93,13 @@ class Encoder(dict):
             if new:
                 break
             width *= 2
-        known = dict(zip(tail + right[:old], left_ids[fixed:] + right_ids[:old]))
-        if len(left[-1]) + len(right[0]) > SHORT:
-            known[left[-1] + right[0]] = tuple(self.joined(list(left_ids[-1]), list(right_ids[0])))
-        ids = [known.get(piece) or self[piece] for piece in window[:new]]
+        if len(joint) <= SHORT:
+            ids = list(map(self.__getitem__, window[:new]))
+        else:  # Long pieces keep their encodings, or join those of their parts.
+            known = dict(zip(tail + right[:old], left_ids[fixed:] + right_ids[:old]))
+            if len(left[-1]) + len(right[0]) > SHORT:
+                known[left[-1] + right[0]] = tuple(self.joined(list(left_ids[-1]), list(right_ids[0])))
+            ids = [known.get(piece) or self[piece] for piece in window[:new]]
         return left[:fixed] + window[:new] + right[old:], left_ids[:fixed] + ids + right_ids[old:]
 
     def encode_bytes(self, data: bytes) -> list[int]:
