@@ -43,8 +43,8 @@ class Fences:
     upper: float | None
 
 
-def type_raw_sales(raw: DataFrame) -> DataFrame:
-    """Typed price and date; line id, product, quantity and unit stay as text."""
+def type_raw_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed price and date; line id, product, quantity, unit and columns to ``keep`` stay as they are."""
     return raw.select(
         "line_id",
         "producto",
@@ -52,6 +52,7 @@ def type_raw_sales(raw: DataFrame) -> DataFrame:
         "unidad",
         parse_decimal_comma(F.col("valor_unitario")).alias("valor_unitario"),
         parse_sale_date(F.col("entrega_emision_gre")).alias("fecha"),
+        *(keep or []),
     )
 
 
@@ -94,7 +95,7 @@ def null_profile(typed: DataFrame) -> DataFrame:
     )
 
 
-def tag_row_stages(typed: DataFrame, strict_packs: bool = False) -> DataFrame:
+def tag_row_stages(typed: DataFrame, strict_packs: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Add the parsed quantity, the row-level drop stage (2 or 3) and the pack conversion."""
     quantity = parse_decimal(F.col("cant"))
     row_stage = F.when(incomplete_condition(typed), F.lit("incomplete")).when(
@@ -114,6 +115,7 @@ def tag_row_stages(typed: DataFrame, strict_packs: bool = False) -> DataFrame:
         factor.alias("factor"),
         pack_units(F.col("producto"), strict_packs).alias("units"),
         F.when(base != F.lit(""), base).alias("base_name"),
+        *(keep or []),
     )
 
 

@@ -57,13 +57,13 @@ def score_holdout(validation: DataFrame, score: Column, p: float = 0.95) -> Data
     return classify_errors(scored, error_threshold(scored, p)).select(*SCORED_COLUMNS)
 
 
-def metrics(scored: DataFrame, label: str = "cantidad", pred: str = "prediccion_redondeada") -> DataFrame:
-    """R², MAE and SMAPE (0-200) of rounded predictions, in one aggregation.
+def metrics(scored: DataFrame, label: str = "cantidad", pred: str = "prediccion_redondeada", by: list[str] | None = None) -> DataFrame:
+    """R², MAE and SMAPE (0-200) of rounded predictions, in one aggregation; one row per group with ``by``.
 
     When every label is equal, R² is 1 for a perfect prediction and 0 otherwise.
     """
     y, r = F.col(label), F.col(pred)
-    agg = scored.agg(
+    agg = scored.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((y - r) * (y - r)).alias("ss_res"),
         F.var_pop(y).alias("var_y"),
@@ -77,6 +77,7 @@ def metrics(scored: DataFrame, label: str = "cantidad", pred: str = "prediccion_
         .otherwise(F.lit(1.0) - F.col("ss_res") / ss_tot)
     )
     return agg.select(
+        *(by or []),
         F.col("n").cast("long").alias("n"),
         r2.alias("r2"),
         F.col("mae"),

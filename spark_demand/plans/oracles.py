@@ -22,15 +22,18 @@ _TOKENS = {
 }
 
 
-def _fragment(name: str, **params: str) -> str:
-    text = (_HERE / name).read_text(encoding="utf-8")
-    lines = [line for line in text.splitlines() if not line.lstrip().startswith("--")]
-    text = "\n".join(lines)
+def _filled(text: str, **params: str) -> str:
     for token, value in {**_TOKENS, **{f"${{{k}}}": v for k, v in params.items()}}.items():
         text = text.replace(token, value)
     return text
 
 
+def _fragment(name: str, **params: str) -> str:
+    text = (_HERE / name).read_text(encoding="utf-8")
+    lines = [line for line in text.splitlines() if not line.lstrip().startswith("--")]
+    return _filled("\n".join(lines), **params)
+
+
 def _cleaning() -> str:
     return _fragment("sales_cleaning_stages.sql")
 
@@ -325,6 +328,62 @@ LEFT JOIN (
 """
 
 
+DEMAND_PATTERNS_SQL = """
+SELECT producto, dias_venta, intervalo, cv2,
+    CASE WHEN intervalo < 1.32 AND cv2 < 0.49 THEN 'suave' WHEN cv2 < 0.49 THEN 'intermitente'
+         WHEN intervalo < 1.32 THEN 'errática' ELSE 'grumosa' END AS patron
+FROM (
+    SELECT producto, count(*) AS dias_venta, any_value(days) / count(*) AS intervalo, (stddev_pop(cantidad) / avg(cantidad)) ^ 2 AS cv2
+    FROM daily, (SELECT min(order_date)::DATE AS lo, max(order_date)::DATE AS hi, date_diff('day', lo, hi) + 1 AS days FROM customer_orders)
+    WHERE fecha BETWEEN lo AND hi AND cantidad > 0
+    GROUP BY producto
+)
+"""
+
+DOUBLE_EXPORTED_SALES_SQL = """
+SELECT producto_clean AS producto, count(*) AS lineas, sum(cantidad) AS cantidad,
+    count(*) FILTER (WHERE copy_number > 1) AS lineas_copia, coalesce(sum(cantidad) FILTER (WHERE copy_number > 1), 0.0) AS cantidad_copia
+FROM staged WHERE stage IS NULL AND producto_clean IS NOT NULL GROUP BY producto_clean
+"""
+
+#: Base names of all ordered products, by the same rule as in the cleaning stages.
+TRAINING_SERVING_SKEW_CTES = """
+served AS (
+    SELECT * FROM all_served
+    WHERE regexp_replace(
+            regexp_replace(regexp_replace(regexp_replace(product_name, '${PACK}', '', 'g'), '^${WS}+|${WS}+$', '', 'g'), '${WS}*X${WS}*$', ''),
+            '^${WS}+|${WS}+$', '', 'g') IN (SELECT producto FROM training_features WHERE split = 'train')
+),
+samples AS (
+    SELECT variable, round(value, 6) AS value, training FROM (
+        SELECT true AS training, COLUMNS('^cantidad_.*_[13]$') FROM training_features WHERE split = 'train'
+        UNION ALL BY NAME SELECT false AS training, COLUMNS('^cantidad_.*_[13]$') FROM served
+    ) UNPIVOT (value FOR variable IN (COLUMNS('^cantidad_.*_[13]$')))
+),
+shares AS (
+    SELECT variable,
+        count(*) FILTER (WHERE training) OVER up_to / nullif(count(*) FILTER (WHERE training) OVER (PARTITION BY variable), 0) AS a,
+        count(*) FILTER (WHERE NOT training) OVER up_to / nullif(count(*) FILTER (WHERE NOT training) OVER (PARTITION BY variable), 0) AS b
+    FROM samples WINDOW up_to AS (PARTITION BY variable ORDER BY value)
+)
+"""
+
+TRAINING_SERVING_SKEW_SQL = """
+SELECT v.variable, coalesce(n_entrenamiento, 0)::BIGINT AS n_entrenamiento, coalesce(n_servicio, 0)::BIGINT AS n_servicio,
+    media_entrenamiento, media_servicio, distancia
+FROM (
+    SELECT unnest(['cantidad_lag_1', 'cantidad_rolling_mean_3', 'cantidad_rolling_std_3',
+        'cantidad_log_lag_1', 'cantidad_log_rolling_mean_3', 'cantidad_log_rolling_std_3']) AS variable
+) v
+LEFT JOIN (
+    SELECT variable, count(*) FILTER (WHERE training) AS n_entrenamiento, count(*) FILTER (WHERE NOT training) AS n_servicio,
+        avg(value) FILTER (WHERE training) AS media_entrenamiento, avg(value) FILTER (WHERE NOT training) AS media_servicio
+    FROM samples GROUP BY variable
+) m ON m.variable = v.variable
+LEFT JOIN (SELECT variable, max(abs(a - b)) AS distancia FROM shares GROUP BY variable) d ON d.variable = v.variable
+"""
+
+
 def _with(ctes: list[str], select: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n" + select.strip()
 
@@ -365,6 +424,9 @@ def oracle_queries() -> dict[str, str]:
         "feature_layout": _with(panel, FEATURE_LAYOUT_SQL),
         "encoded_features": _with([*panel, "layout AS (" + FEATURE_LAYOUT_SQL.strip() + ")"], ENCODED_FEATURES_SQL),
         "raw_sales_stream_validation": _with([clean], STREAM_ACCEPTED_SQL),
+        "demand_patterns": _with(panel, DEMAND_PATTERNS_SQL),
+        "double_exported_sales": _with([clean], DOUBLE_EXPORTED_SALES_SQL),
+        "training_serving_skew": _with([*panel, orders, f"all_served AS ({HISTORY_LINE_FEATURES_SQL})", _filled(TRAINING_SERVING_SKEW_CTES)], TRAINING_SERVING_SKEW_SQL),
         "order_history": _with([orders], ORDER_HISTORY_SQL),
         "order_history_rejects": ORDER_HISTORY_REJECTS_SQL.strip(),
         "history_line_features": _with([orders], HISTORY_LINE_FEATURES_SQL),

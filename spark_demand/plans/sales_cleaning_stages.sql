@@ -4,7 +4,10 @@ raw_text AS (
     SELECT
         line_id, producto, cant, unidad,
         replace(valor_unitario, ',', '.') AS _price_text,
-        replace(regexp_replace(entrega_emision_gre, '^${WS}+|${WS}+$', '', 'g'), '"', '') AS _date_text
+        replace(regexp_replace(entrega_emision_gre, '^${WS}+|${WS}+$', '', 'g'), '"', '') AS _date_text,
+        row_number() OVER (
+            PARTITION BY line_id, producto, cant, unidad, valor_unitario, entrega_emision_gre, serie_gre, observacion
+        ) AS copy_number
     FROM ventas_raw
 ),
 typed AS (
@@ -18,7 +21,8 @@ typed AS (
                 || lpad(regexp_extract(_date_text, '^([0-9]{1,2})/', 1), 2, '0') || '-'
                 || lpad(regexp_extract(_date_text, '^[0-9]{1,2}/([0-9]{1,2})/', 1), 2, '0'), '%Y-%m-%d')::DATE
             WHEN regexp_matches(_date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(_date_text, '%Y-%m-%d')::DATE
-        END AS fecha
+        END AS fecha,
+        copy_number
     FROM raw_text
 ),
 tagged AS (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spark_demand.plans import cleaning, forecasting, incremental, panel, training
+from spark_demand.plans import cleaning, diagnostics, forecasting, incremental, panel, training
 from spark_demand.plans.oracles import oracle_queries
 from tests.compare import compare, duckdb_result
 
@@ -33,6 +33,9 @@ RESULTS = {
     "feature_layout": training.feature_layout,
     "encoded_features": training.encoded_features,
     "raw_sales_stream_validation": incremental.raw_sales_stream_validation,
+    "demand_patterns": diagnostics.demand_patterns,
+    "double_exported_sales": diagnostics.double_exported_sales,
+    "training_serving_skew": diagnostics.training_serving_skew,
     "order_history": forecasting.order_history,
     "order_history_rejects": forecasting.order_history_rejects,
     "history_line_features": forecasting.history_line_features,
