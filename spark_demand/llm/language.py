@@ -26,8 +26,8 @@ from spark_demand.llm.text import hash_sample, read_table, whole
 
 #: Labelled rows to learn from, per language.
 SAMPLE = 500
-#: Longest context in bytes, and most table cells (contexts x bytes x languages).
-ORDER, CELLS = 3, 8_000_000
+#: Longest context in bytes, and most table cells (contexts x bytes) of each language.
+ORDER, CELLS = 3, 1_000_000
 UNKNOWN = "und"
 
 
@@ -37,30 +37,40 @@ def held_out(doc_id: Column) -> Column:
 
 
 @dataclass
-class ContextTrees:
+class ContextTree:
     """``move`` leads from a context to the one that also holds the byte before it; without
     one it leads to a closed twin, from which nothing leads on.  ``bits`` has the code length
-    of each byte after each context, per language."""
+    of each byte after each context."""
 
-    languages: list[str]
-    code: np.ndarray
     move: np.ndarray
     bits: np.ndarray
 
+    def lengths(self, data: np.ndarray) -> np.ndarray:
+        """Code length of every byte but the first ``ORDER``."""
+        state = np.zeros(len(data) - ORDER, np.int32)
+        for back in range(1, ORDER + 1):
+            state = self.move[state, data[ORDER - back : len(data) - back]]
+        contexts, width = self.bits.shape
+        return self.bits.ravel()[(state % contexts) * width + data[ORDER:]]
+
+
+@dataclass
+class ContextTrees:
+    """One tree per language; ``code`` numbers the bytes that any of them has seen."""
+
+    languages: list[str]
+    code: np.ndarray
+    trees: list[ContextTree]
+
     def lengths(self, texts: list[bytes]) -> np.ndarray:
         """Code length in bits of every text (rows) under every language (columns)."""
         pad = b"\n" * ORDER
         data = self.code[np.frombuffer(pad + pad.join(texts), np.uint8)]
-        state = np.zeros(len(data) - ORDER, np.int32)
-        width, contexts = self.bits.shape[2], self.bits.shape[1]
-        for back in range(1, ORDER + 1):
-            state = self.move[state, data[ORDER - back : len(data) - back]]
-        cell = (state % contexts) * width + data[ORDER:]
         size = np.array([len(t) for t in texts], np.int64)
         start = np.cumsum(size + ORDER) - size - ORDER
         out = np.empty((len(texts), len(self.languages)))
-        for k, table in enumerate(self.bits):
-            total = np.concatenate([[0.0], np.cumsum(table.ravel()[cell], dtype=np.float64)])
+        for k, tree in enumerate(self.trees):
+            total = np.concatenate([[0.0], np.cumsum(tree.lengths(data), dtype=np.float64)])
             out[:, k] = total[start + size] - total[start]
         return out
 
@@ -80,17 +90,9 @@ def count_grams(df: DataFrame) -> DataFrame:
     return df.select("lang", whole(F.col("text")).alias("text")).mapInPandas(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_trees(grams: pd.DataFrame) -> ContextTrees | None:
-    """Context trees of all languages from counts of byte runs."""
-    if grams.empty:
-        return None
-    languages = sorted(grams["lang"].unique())
-    gram, n = grams["gram"].to_numpy(), grams["n"].to_numpy(float)
-    lang = np.searchsorted(languages, grams["lang"].to_numpy())
-    seen = np.unique(gram & 255)
-    code = np.zeros(256, np.int32)  # 0: a byte never seen
-    code[seen] = np.arange(1, len(seen) + 1)
-    width, most = len(seen) + 1, max(1, CELLS // ((len(seen) + 1) * len(languages)))
+def build_tree(gram: np.ndarray, n: np.ndarray, code: np.ndarray, width: int) -> ContextTree:
+    """The context tree of one language from counts of its byte runs."""
+    most = max(1, CELLS // width)
     # Contexts by length, the most frequent first; each one's shorter context is in the table.
     places, level, keys = {(): 0}, [[0]], {0: np.zeros(1, np.int64)}
     parents = [0]
@@ -113,25 +115,35 @@ def build_trees(grams: pd.DataFrame) -> ContextTrees | None:
     for back, place in places.items():
         if back:
             move[parents[place], code[back[-1]]] = place
-    odds = np.empty((len(languages), contexts, width))
+    odds = np.empty((contexts, width))
     for length in range(ORDER + 1):
         at = np.array(level[length], np.int64)
         if not len(at):
             continue
-        counts = np.zeros((len(languages), len(at), width))
+        counts = np.zeros((len(at), width))
         order = np.argsort(keys[length])
         context = (gram >> 8) & ((1 << 8 * length) - 1)
         spot = np.minimum(np.searchsorted(keys[length][order], context), len(at) - 1)
         hit = keys[length][order][spot] == context
-        np.add.at(counts, (lang[hit], order[spot[hit]], code[gram[hit] & 255]), n[hit])
-        shorter = odds[:, np.array(parents)[at]] if length else np.full(counts.shape, 1 / width)
-        total, distinct = counts.sum(2, keepdims=True), (counts > 0).sum(2, keepdims=True)
+        np.add.at(counts, (order[spot[hit]], code[gram[hit] & 255]), n[hit])
+        shorter = odds[np.array(parents)[at]] if length else np.full(counts.shape, 1 / width)
+        total, distinct = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
         rest = np.where(counts > 0, 0, shorter)
-        left = rest.sum(2, keepdims=True)
+        left = rest.sum(1, keepdims=True)
         escape = np.where(left > 0, distinct / np.maximum(total + distinct, 1), 0)
-        mixed = (1 - escape) * counts / np.maximum(total, 1) + escape * rest / np.where(left > 0, left, 1)
-        odds[:, at] = np.where(total > 0, mixed, shorter)
-    return ContextTrees(languages, code, move, -np.log2(np.maximum(odds, 1e-12)).astype(np.float32))
+        odds[at] = (1 - escape) * counts / np.maximum(total, 1) + escape * rest / np.where(left > 0, left, 1)
+    return ContextTree(move, -np.log2(np.maximum(odds, 1e-12)).astype(np.float32))
+
+
+def build_trees(grams: pd.DataFrame) -> ContextTrees | None:
+    """A context tree for each language from counts of byte runs."""
+    if grams.empty:
+        return None
+    seen = np.unique(grams["gram"].to_numpy() & 255)
+    code = np.zeros(256, np.int32)  # 0: a byte never seen
+    code[seen] = np.arange(1, len(seen) + 1)
+    parts = {lang: build_tree(part["gram"].to_numpy(), part["n"].to_numpy(float), code, len(seen) + 1) for lang, part in grams.groupby("lang")}
+    return ContextTrees(sorted(parts), code, [parts[lang] for lang in sorted(parts)])
 
 
 def learn_languages(df: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:

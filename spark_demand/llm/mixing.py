@@ -85,6 +85,9 @@ def balanced_rates(lengths: DataFrame, targets: DataFrame, cap: int = CAP) -> Da
         state = materialize(sums.select("source_id", "target", moved.alias("tilt"), "low", "high", near.alias("near")), "balance")
         if state.filter(~F.col("near")).isEmpty():
             break
+    else:
+        missed = state.filter(~F.col("near")).select("source_id").limit(5).collect()
+        raise ArithmeticError(f"no balance within {NEWTON_STEPS} steps for sources such as {[r[0] for r in missed]}")
     return rows.join(state.select("source_id", "target", "tilt"), "source_id").withColumn("rate", _rate(F.col("x"), F.col("tilt"), cap)).drop("x", "tilt")
 
 

@@ -7,17 +7,18 @@ and frequent words, and a fixed price for each kind of disguise.  Plain words ha
 themselves.  Where letters stand apart, the lattice also holds the places where words may end, as
 in ``a n i d i o t``.
 
-The score uses words and word beginnings that mark toxic training texts.  Model and weights come
-from a bounded sample of labelled rows (``SAMPLE`` per label); scoring reads whole texts.  A missing
-text counts as empty and scores like a text without marks.  Without toxic examples every score
-is the prior.
+The score uses words and word beginnings that mark toxic training texts.  These marks come from a
+bounded sample of labelled rows (``SAMPLE`` per label).  Characters and words are counted over the
+whole corpus; the decoder knows all that reach a fixed share of it, so its size has a bound at any
+corpus size.  Scoring reads whole texts.  A missing text counts as empty and scores like a text without
+marks.  Without toxic examples every score is the prior.  Repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -32,8 +33,8 @@ from spark_demand.session import materialize
 
 #: Labelled rows to learn from, per label.
 SAMPLE = 3000
-#: Most marks (words or word beginnings), character runs and frequent words that a model keeps.
-MARKS, GRAMS, WORDS = 5000, 60_000, 30_000
+#: Least share of all character runs, and of all words, from which on the decoder knows one.
+GRAM_SHARE, WORD_SHARE = 2e-6, 1e-5
 #: Letters that a sign may stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 #: Shortest word beginning that can be a mark, and how much of a word beginnings may take.
@@ -146,7 +147,7 @@ class ToxicityModel:
 
 
 def count_features(df: DataFrame) -> DataFrame:
-    """Toxic and other texts that hold each word, word beginning and run of three characters.
+    """Toxic and other texts that hold each word and word beginning.
 
     Toxic texts where a word first stands between the same neighbours count once for that word:
     they are copies, and copies of one toxic text say nothing about its harmless words.
@@ -166,19 +167,47 @@ def count_features(df: DataFrame) -> DataFrame:
                     for mark in beginnings(word):
                         marks.setdefault(mark, between)
                 for mark, between in marks.items():
-                    counts["m", mark, between][toxic] += 1
-                for gram, n in Counter(f"  {w} "[i : i + 3] for w in first for i in range(len(w) + 1)).items():
-                    counts["g", gram, 0][toxic] += n
-            yield pd.DataFrame([(*k, *v) for k, v in counts.items()], columns=["kind", "feature", "between", "other", "toxic"])
+                    counts[mark, between][toxic] += 1
+            yield pd.DataFrame([(*k, *v) for k, v in counts.items()], columns=["feature", "between", "other", "toxic"])
 
-    found = df.select(whole(F.col("text")).alias("text"), "toxic").mapInPandas(counted, "kind string, feature string, between long, other long, toxic long")
-    once = found.groupBy("kind", "feature", "between").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-    toxic = F.when(F.col("kind") == "m", F.least("toxic", F.lit(1))).otherwise(F.col("toxic"))
-    return once.groupBy("kind", "feature").agg(F.sum("other").alias("other"), F.sum(toxic).alias("toxic"))
+    found = df.select(whole(F.col("text")).alias("text"), "toxic").mapInPandas(counted, "feature string, between long, other long, toxic long")
+    once = found.groupBy("feature", "between").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+    return once.groupBy("feature").agg(F.sum("other").alias("other"), F.sum(F.least("toxic", F.lit(1))).alias("toxic"))
 
 
-def learn_toxicity(df: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """A model from at most ``sample`` rows per label of (doc_id, text, toxic)."""
+def count_words(corpus: DataFrame) -> DataFrame:
+    """How often each lower-cased word occurs in all texts."""
+    words = corpus.select(F.explode(F.split(F.lower(whole(F.col("text"))), r"[^\p{L}]+")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("word <> ''")
+
+
+def known_language(corpus: DataFrame, features: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Log probabilities of characters after the two before them, and of words.
+
+    Both mix the whole corpus with the toxic sample half and half, as toxic words may be rare in the corpus.
+    """
+    toxic = features.where(F.col("feature").endswith(" ") & (F.col("toxic") > 0)).select(F.rtrim("feature").alias("word"), F.lit(0).alias("n"), "toxic")
+    counts = materialize(count_words(corpus).withColumn("toxic", F.lit(0)).unionByName(toxic).groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "words")
+    n, n_toxic = counts.agg(F.sum("n"), F.sum("toxic")).first()
+    share = (F.col("n") / max(n or 0, 1) + F.col("toxic") / max(n_toxic or 0, 1)) / 2
+    shared = counts.select("word", share.alias("share"))
+    words = {r["word"]: math.log(r["share"]) for r in shared.where(F.col("share") >= WORD_SHARE).collect()}
+    padded = F.concat(F.lit("  "), "word", F.lit(" "))
+    runs = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, 3))).alias("gram")
+    grams = shared.select(runs, "share").groupBy("gram").agg(F.sum("share").alias("share"))
+    grams = materialize(grams, "characters")
+    total = grams.agg(F.sum("share")).first()[0] or 1.0
+    kept, after = {r["gram"]: r["share"] for r in grams.where(F.col("share") >= GRAM_SHARE * total).collect()}, defaultdict(float)
+    for gram, weight in kept.items():
+        after[gram[:2]] += weight
+    return {g: math.log(w / (after[g[:2]] + GRAM_SHARE)) for g, w in kept.items()}, words
+
+
+def learn_toxicity(df: DataFrame, sample: int = SAMPLE, corpus: DataFrame | None = None) -> ToxicityModel:
+    """A model from at most ``sample`` rows per label of (doc_id, text, toxic), and from all texts of ``corpus``.
+
+    Without a corpus the labelled rows stand for it.
+    """
     labelled = df.filter(F.col("toxic").isin(0, 1))
     n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, other = min(n.get(1, 0), sample), min(n.get(0, 0), sample)
@@ -190,20 +219,13 @@ def learn_toxicity(df: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     # A mark must be too unlikely to arise by chance, among as many features as there are.
     both, share = F.col("toxic") + F.col("other"), toxic / (toxic + other)
     surprise = F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (both * (1 - share)))).otherwise(0.0)
-    words = counts.filter("kind = 'm' and toxic > 1").withColumns({"odds": odds, "surprise": surprise})
-    marks = words.filter((F.col("odds") > 2.5) & (F.col("surprise") > math.log(max(counts.count(), 1)) + 1)).orderBy(F.desc("surprise"), "feature").limit(MARKS)
-    marked = {r["feature"]: r["odds"] for r in marks.collect()}
-    weighed = counts.withColumn("n", F.col("other") / max(other, 1) + F.col("toxic") / toxic)
-    grams = weighed.filter("kind = 'g'").select("feature", "n").orderBy(F.desc("n"), "feature").limit(GRAMS)
-    after = defaultdict(float)
-    rows = [(r["feature"], r["n"]) for r in grams.collect()]
-    for gram, weight in rows:
-        after[gram[:2]] += weight
-    whole_words = weighed.filter((F.col("kind") == "m") & F.col("feature").endswith(" "))
-    total = whole_words.agg(F.sum("n")).first()[0]
-    frequent = whole_words.orderBy(F.col("feature").isin(list(marked)).desc(), F.desc("n"), "feature").limit(MARKS + WORDS)
-    words = {r["feature"][:-1]: math.log(r["n"] / total) for r in frequent.select("feature", "n").collect()}
-    return ToxicityModel({g: math.log(w / (after[g[:2]] + 1e-3)) for g, w in rows}, marked, min(prior, -1.0) - 2.0, words=words)
+    words = counts.filter("toxic > 1").withColumns({"odds": odds, "surprise": surprise})
+    marks = words.filter((F.col("odds") > 2.5) & (F.col("surprise") > math.log(max(counts.count(), 1)) + 1)).select("feature", "odds", "toxic").collect()
+    grams, known = known_language(labelled if corpus is None else corpus, counts)
+    for r in marks:  # rare ones too, or a disguised mark would not be read as one
+        if r["feature"].endswith(" "):
+            known.setdefault(r["feature"][:-1], math.log(WORD_SHARE))
+    return ToxicityModel(grams, {r["feature"]: r["odds"] for r in marks}, min(prior, -1.0) - 2.0, words=known)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -229,6 +251,6 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = learn_toxicity(labelled_sample(docs, read_table(spark, data_dir, "labels")))
+    model = learn_toxicity(labelled_sample(docs, read_table(spark, data_dir, "labels")), corpus=docs)
     rated = score_toxicity(docs, model)
     return rated.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
