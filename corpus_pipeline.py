@@ -26,7 +26,7 @@ def _with_rows(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not rated toxic by a model of the labelled ones."""
-    model = learn_toxicity(labelled_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
+    model = learn_toxicity(labelled_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")), corpus=docs)
     rated = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
     return rated.filter("toxicity < 0.5").select("doc.*")
 
