@@ -140,3 +140,23 @@ def test_large_catalogues(spark):
     assert len(encoded._jdf.queryExecution().logical().toString()) < 100_000
     some = encoded.where(F.col("producto").isin("P000000", "P000001", "P099999")).orderBy("producto").collect()
     assert [list(r["features"].indices) for r in some] == [[], [7], [100_005]]
+
+
+def test_fits_do_not_widen_with_the_catalogue(spark):
+    """Trees get one number per source, which says the same as the indicators, whoever encodes it."""
+    zeros = {c: F.lit(0.0) for c in FE.NUMERIC_FEATURES}
+    rows = spark.range(600).select(
+        "id", F.format_string("P%03d", F.col("id") % 150).alias("producto"), F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("fecha"),
+        F.when(F.col("id") % 150 == 7, 50.0).otherwise(F.col("id") % 2).cast("double").alias("cantidad"), F.lit("train").alias("split"),
+    ).withColumns({"dia_semana": F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.weekday("fecha") + 1), "estacion": F.lit("verano"), **zeros})
+    layout = M.Layout.from_frame(M.fit_layout(rows))
+    encoded = training.encoded_training(rows.drop("id"), layout)
+    assert layout.width() == 7 + 149 + 6 and encoded.first()["features"].size == 7 + 2
+    model = M.fit_model(encoded, M.TreeParams(3, 3, 0.3))
+    some = rows.where("id < 20")
+    whole = {r["id"]: r["score"] for r in M.score(model, some, layout).collect()}
+    assert max(whole, key=whole.get) == 7 and whole[7] > 40
+    steps = M.StepScorer(spark, model, layout, dated={"dia_semana": F.col("dia_semana")})
+    assert {r["id"]: r["score"] for r in steps(steps.prepare(some)).collect()} == whole
+    few = M.fit_model(M.encode_for_trees(rows.where("id < 9"), layout), M.TreeParams(2, 2, 0.3))
+    assert few.numFeatures == 9  # fewer rows than products
