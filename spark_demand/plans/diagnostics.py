@@ -96,9 +96,9 @@ def model_reliance(saved: SavedModel, rows: DataFrame, variables: list[str], see
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout R² that the trained model loses when the values of one input are shuffled."""
     variables = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
-    feats = T.feature_tables(panel_data(spark, data_dir), T.TrainingConfig())
-    rows = T.validation_rows(feats)
-    if rows.isEmpty() or T.train_rows(feats).isEmpty():
+    feats = panel_data(spark, data_dir).feature_days()
+    rows = feats.validation_rows()
+    if rows.isEmpty() or feats.training_rows().isEmpty():
         schema = "variable string, r2 double, r2_permutado double, importancia double"
         return spark.createDataFrame([(v, None, None, None) for v in variables], schema)
     return model_reliance(load_model(spark, T.trained_model(spark, data_dir)[0]), rows, variables)

@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spark_demand.operators import features as FE
+from spark_demand.operators import model as M
 from spark_demand.operators import panel as P
 from spark_demand.plans.panel import build_panel
 from spark_demand.sources.tables import CLEAN_SALES_SCHEMA
@@ -93,3 +95,21 @@ def test_panel_rows_equal_products_times_days(spark, data_root):
     products = P.frequent_products(data.summary, 15).count()
     days = (data.end - data.start).days + 1
     assert data.panel.count() == products * days
+
+
+@pytest.mark.parametrize("include_current, before_split", [(True, False), (False, True)])
+def test_training_needs_no_row_per_day_without_sales(spark, include_current, before_split):
+    """Counting quiet days gives the same weighted rows, folds and holdout as the whole panel."""
+    sold = {"A": [0, 1, 4, 9, 10, 300, 369, 371, 399], "B": [3, 200, 368, 370], "C": [150, 151], "SIN PRECIO": [20]}
+    rows = [(p, float(i % 5 + 1), None if p == "SIN PRECIO" else 2.0 + i % 2, D0 + dt.timedelta(days=i)) for p, days in sold.items() for i in days]
+    data = build_panel(_clean(spark, rows), more_than=0)
+    whole = FE.training_features(data.split_panel(), include_current, before_split)
+    days = data.feature_days(include_current, before_split)
+    assert days.busy.where("split = 'train'").count() < 0.2 * whole.where("split = 'train'").count()
+    as_set = lambda df: sorted(map(str, df.select(*sorted(df.columns)).collect()))
+    assert as_set(days.validation_rows()) == as_set(whole.where("split = 'validation'").drop("split"))
+    train = whole.where("split = 'train'")
+    assert as_set(M.weighted_rows(days.folded_rows(), "fold")) == as_set(M.weighted_rows(M.assign_folds(train), "fold"))
+    if before_split:
+        day = D0 + dt.timedelta(days=155)
+        assert as_set(days.training_rows(day)) == as_set(M.weighted_rows(whole.where(F.col("fecha") <= F.lit(day))))
