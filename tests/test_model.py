@@ -160,3 +160,16 @@ def test_fits_do_not_widen_with_the_catalogue(spark):
     assert {r["id"]: r["score"] for r in steps(steps.prepare(some)).collect()} == whole
     few = M.fit_model(M.encode_for_trees(rows.where("id < 9"), layout), M.TreeParams(2, 2, 0.3))
     assert few.numFeatures == 9  # fewer rows than products
+
+
+def test_training_rows_have_few_values_per_numeric(spark):
+    """The sums of a fit take memory per value, so their number must not follow that of the rows."""
+    amount = F.col("id") / 7 + 0.01
+    rows = spark.range(20_000).select(F.lit("P").alias("producto"), F.lit("Lunes").alias("dia_semana"), F.lit("verano").alias("estacion"), amount.alias("cantidad"), "id").withColumns(
+        {c: F.log1p(amount) if "_log_" in c else amount * F.when(F.col("id") % 2 == 0, -1).otherwise(1) for c in FE.NUMERIC_FEATURES}
+    )
+    table = M.training_table(rows, "id")
+    assert table.agg(F.greatest(*[F.count_distinct(c) for c in FE.NUMERIC_FEATURES])).first()[0] < 1700
+    near = [F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) / (1 + F.abs(F.col(f"b.{c}")))) for c in FE.NUMERIC_FEATURES]
+    assert max(table.alias("a").join(rows.alias("b"), "id").agg(*near).first()) < 0.0051
+    assert table.select("cantidad").exceptAll(rows.select("cantidad")).isEmpty()
