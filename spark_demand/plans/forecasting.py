@@ -47,13 +47,12 @@ def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last three order quantities, oldest first."""
-    return O.last_quantities(history(spark, data_dir))
+    return O.last_quantities(O.recent_history(*read_order_tables(spark, data_dir)))
 
 
 def latest_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-value prediction per product: the mean over its last three lines, 2 decimals."""
-    state = O.last_quantities(history(spark, data_dir))
-    features = O.last_line_features(state)
+    features = O.last_line_features(forecast_state(spark, data_dir))
     preds = FC.latest_predictions(features, FC.moving_average_scorer)
     return preds.orderBy("product_name")
 
@@ -89,10 +88,7 @@ def matched_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched items with their product's last three quantities as initial state."""
-    hist = history(spark, data_dir)
-    items = R.match_requests(R.request_items(parsed_requests(spark, data_dir)), hist)
-    state = O.last_quantities(hist)
-    return items.join(state, "product_name").withColumn("state", F.col("ultimos"))
+    return matched_items(spark, data_dir).join(forecast_state(spark, data_dir), "product_name").withColumn("state", F.col("ultimos"))
 
 
 def tail_features(spark: SparkSession, data_dir: str) -> DataFrame:

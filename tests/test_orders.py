@@ -93,3 +93,20 @@ def test_rejects_and_history_cover_every_line(spark, small_dir):
     rejects = O.order_history_rejects(details, orders, products)
     assert history.count() + rejects.count() == details.count()
     assert history.select("order_detail_id").union(rejects.select("id")).distinct().count() == details.count()
+
+
+def test_recent_lines_give_the_state_of_the_whole_history(spark):
+    """Names with several ids, ids registered twice, and missing dates, ids and orders."""
+    rng = random.Random(3)
+    orders = [(i, None if i % 9 == 0 else T0 + dt.timedelta(days=rng.randrange(8))) for i in range(40)]
+    lines = [(i, rng.randrange(44), rng.choice([None, *range(7)]), rng.choice([None, 1.0, 2.5, 4.0])) for i in range(300)]
+    products = [(0, "A"), (1, "A"), (2, "B"), (3, "C"), (3, "C"), (4, None), (None, "D")]
+    tables = [
+        spark.createDataFrame(lines, "id bigint, order_id bigint, product_id bigint, quantity double"),
+        spark.createDataFrame(orders, "id bigint, order_date timestamp_ntz"),
+        spark.createDataFrame(products, "id bigint, product_name string"),
+    ]
+    recent = O.recent_history(*tables)
+    assert recent.count() == 3 * 4 + 2 * 3
+    state = lambda history: sorted(O.last_quantities(history).collect())
+    assert state(recent) == state(O.order_history(*tables)) and len(state(recent)) == 3
