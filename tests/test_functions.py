@@ -107,3 +107,10 @@ def test_half_even_rounding(spark):
     assert [r["r2"] for r in rows][:1] == [1.01]
     assert [r["r0"] for r in rows][1:3] == [2.0, 4.0]
     assert rows[3]["c"] == 0.0 and rows[4]["c"] is None
+
+
+def test_array_std_reads_its_values_once(spark):
+    # Random values differ whenever they are calculated again; two equal ones have no deviation.
+    value = F.rand(7)
+    rows = spark.range(0, 5, 1, 1).select(numeric.array_std(F.array(value, value), 0).alias("std")).collect()
+    assert [r["std"] for r in rows] == [0.0] * 5
